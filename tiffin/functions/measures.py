@@ -15,7 +15,10 @@ AVG_TYPE = T.DecimalType(38, 6)
 SUM_TYPE = T.DecimalType(22, 2)
 RATE_TYPE = T.DecimalType(10, 2)
 
-_MICRO = F.lit(0.000001).cast(T.DecimalType(7, 6))
+
+
+def _micro() -> Column:
+    return F.lit(0.000001).cast(T.DecimalType(7, 6))
 
 
 def truncated_avg(c: Column | str) -> Column:
@@ -23,7 +26,7 @@ def truncated_avg(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     q = F.sum(c) / F.nullif(F.count(c), F.lit(0))
     # Spark's remainder keeps the sign of the dividend, so this truncates toward zero.
-    return (q - q % _MICRO).cast(AVG_TYPE)
+    return (q - q % _micro()).cast(AVG_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:
