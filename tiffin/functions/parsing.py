@@ -1,29 +1,39 @@
 """Parsers for feed cells, written as native Spark column expressions.
 
-Every parser returns a pair ``(value, bad)``: ``value`` is the typed result
-(NULL for a blank or unparseable cell) and ``bad`` is true exactly when the
-cell holds text that cannot be parsed.  Nothing raises, so one pass over a
-feed can both load good rows and list every failing cell; the load job then
-decides to reject a file when any of its cells is bad.
+``parse_cells`` turns the text cells of feed lines into typed values plus
+one ``bad`` flag per parsed column (true exactly when the cell holds text
+that cannot be parsed); nothing raises, so one pass over a feed can both
+load good rows and list every failing cell.  The work is split into a few
+stacked projections so that each cell is stripped and matched once:
+Spark keeps a projection separate when merging it would repeat a costly
+expression, and each stage stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode whitespace, plus the four ASCII separator controls that Python's
-# str.strip also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+from tiffin import schema as S
+
+# Characters stripped from both ends of a cell: the Unicode whitespace set
+# (tab, line feed, vertical tab, form feed, carriage return, the file, group,
+# record and unit separators, space, next line, no-break space, Ogham space
+# mark, the en quad to hair space range, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with at most one point, optional exponent.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain decimal number with optional sign, for distances.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # hour:minute AM|PM, Month day year, after whitespace runs collapse to one space.
-TIMESTAMP_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}) ([AaPp][Mm]), ([A-Za-z]+) ([0-9]{1,2}) ([0-9]{4})$"
+TIMESTAMP_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2} [AaPp][Mm], [A-Za-z]+ [0-9]{1,2} [0-9]{4}$"
 
 # Full English month names, January to December.
 MONTHS = [
@@ -44,7 +54,7 @@ MONTHS = [
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included."""
-    return F.regexp_replace(c, _STRIP, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -52,54 +62,93 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def parse_amount(c: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
-    """Blank to NULL, every comma removed, then a decimal rounded half up.
+def _amount_columns() -> list[str]:
+    return list(S.AMOUNT_COLUMNS)
 
-    A cell that is not a number, or that overflows ``dtype``, is bad.
-    """
-    s = strip(c)
-    present = c.isNotNull() & (s != "")
-    text = F.regexp_replace(s, ",", "")
-    well_formed = text.rlike(AMOUNT_PATTERN)
-    value = F.when(present & well_formed, text.try_cast(dtype))
-    bad = present & value.isNull()
-    return value, F.coalesce(bad, F.lit(False))
-
-
-def parse_distance(c: Column) -> tuple[Column, Column]:
-    """Kilometres: blank to NULL, ``<...`` is 0.5, ``km`` removed in any case."""
-    s = strip(c)
-    present = c.isNotNull() & (s != "")
-    text = strip(F.replace(F.lower(s), F.lit("km"), F.lit("")))
-    below = text.startswith("<")
-    number = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast(T.DecimalType(10, 2)))
-    value = F.when(present, F.when(below, F.lit(0.5).cast(T.DecimalType(10, 2))).otherwise(number))
-    bad = present & value.isNull()
-    return value, F.coalesce(bad, F.lit(False))
-
-
-def parse_order_time(c: Column) -> tuple[Column, Column]:
-    """``11:38 PM, September 10 2024`` to a zone-free timestamp.
-
-    Hours 1-12 with AM/PM (12 AM is midnight), minutes 0-59, the full month
-    name in any letter case, a one- or two-digit day and a four-digit year.
-    Impossible dates such as February 30 are bad.
+
+def parse_cells(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed values and bad flags of the twelve amounts, distance and order time.
+
+    Returns ``keep`` columns, then for each parsed column ``c`` its value as
+    ``c`` and its flag as ``c__bad``.
     """
-    s = F.regexp_replace(strip(c), r"(?U)\s+", " ")
-    present = c.isNotNull() & (s != "")
-    hour12 = F.regexp_extract(s, TIMESTAMP_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(s, TIMESTAMP_PATTERN, 2).try_cast("int")
-    is_pm = F.lower(F.regexp_extract(s, TIMESTAMP_PATTERN, 3)) == "pm"
-    month_name = F.lower(F.regexp_extract(s, TIMESTAMP_PATTERN, 4))
-    day = F.regexp_extract(s, TIMESTAMP_PATTERN, 5).try_cast("int")
-    year = F.regexp_extract(s, TIMESTAMP_PATTERN, 6).try_cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name).cast("int")
-    hour24 = F.when(hour12 == 12, F.lit(0)).otherwise(hour12) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))
-    valid = s.rlike(TIMESTAMP_PATTERN) & hour12.between(1, 12) & minute.between(0, 59) & (month > 0)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, F.lit(0))
-    value = F.when(present & valid, ts)
-    bad = present & value.isNull()
-    return value, F.coalesce(bad, F.lit(False))
+    amounts = _amount_columns()
+    # Stage 1: strip each cell once; collapse whitespace runs in the time.
+    stage1 = lines.select(
+        *keep,
+        *[strip(F.col(c)).alias(f"{c}__s") for c in amounts],
+        strip(F.col("distance")).alias("distance__s"),
+        F.regexp_replace(strip(F.col("order_placed_at")), r"(?U)\s+", " ").alias("order_placed_at__s"),
+    )
+    # Stage 2: present flags and the text each rule parses.
+    time_parts = F.split(F.col("order_placed_at__s"), " ")
+    clock = F.split(F.get(time_parts, 0), ":")
+    stage2 = stage1.select(
+        *keep,
+        *[(F.col(f"{c}__s") != "").alias(f"{c}__p") for c in amounts],
+        *[F.replace(F.col(f"{c}__s"), F.lit(","), F.lit("")).alias(f"{c}__t") for c in amounts],
+        (F.col("distance__s") != "").alias("distance__p"),
+        strip(F.replace(F.lower(F.col("distance__s")), F.lit("km"), F.lit(""))).alias("distance__t"),
+        (F.col("order_placed_at__s") != "").alias("order_placed_at__p"),
+        F.col("order_placed_at__s").rlike(TIMESTAMP_PATTERN).alias("order_placed_at__m"),
+        F.get(clock, 0).alias("order_placed_at__hh"),
+        F.get(clock, 1).alias("order_placed_at__mi"),
+        F.lower(F.substring(F.get(time_parts, 1), 1, 2)).alias("order_placed_at__ampm"),
+        F.lower(F.get(time_parts, 2)).alias("order_placed_at__month"),
+        F.get(time_parts, 3).alias("order_placed_at__day"),
+        F.get(time_parts, 4).alias("order_placed_at__year"),
+    )
+    # Stage 3: values.
+    hour12 = F.col("order_placed_at__hh").try_cast("int")
+    minute = F.col("order_placed_at__mi").try_cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col("order_placed_at__month")).cast("int")
+    hour24 = (hour12 % 12) + F.when(F.col("order_placed_at__ampm") == "pm", F.lit(12)).otherwise(F.lit(0))
+    time_ok = (
+        F.col("order_placed_at__p")
+        & F.col("order_placed_at__m")
+        & hour12.between(1, 12)
+        & minute.between(0, 59)
+        & (month > 0)
+    )
+    stamp = F.try_make_timestamp_ntz(
+        F.col("order_placed_at__year").try_cast("int"),
+        month,
+        F.col("order_placed_at__day").try_cast("int"),
+        hour24,
+        minute,
+        F.lit(0),
+    )
+    d10 = T.DecimalType(10, 2)
+    stage3 = stage2.select(
+        *keep,
+        *[
+            F.when(
+                F.col(f"{c}__p") & F.col(f"{c}__t").rlike(AMOUNT_PATTERN),
+                F.col(f"{c}__t").try_cast(S.BY_NAME[c].dtype),
+            ).alias(c)
+            for c in amounts
+        ],
+        *[F.col(f"{c}__p").alias(f"{c}__p") for c in amounts],
+        F.when(
+            F.col("distance__p"),
+            F.when(F.col("distance__t").startswith("<"), F.lit(0.5).cast(d10)).when(
+                F.col("distance__t").rlike(PLAIN_NUMBER_PATTERN), F.col("distance__t").try_cast(d10)
+            ),
+        ).alias("distance"),
+        F.col("distance__p"),
+        F.when(time_ok, stamp).alias("order_placed_at"),
+        F.col("order_placed_at__p"),
+    )
+    # Stage 4: a cell is bad when it holds text but no value came out.
+    flags = [c for c in amounts] + ["distance", "order_placed_at"]
+    return stage3.select(
+        *keep,
+        *[F.col(c) for c in flags],
+        *[F.coalesce(F.col(f"{c}__p") & F.col(c).isNull(), F.lit(False)).alias(f"{c}__bad") for c in flags],
+    )
+
+
+PARSED_COLUMNS = list(S.AMOUNT_COLUMNS) + ["distance", "order_placed_at"]
 
 
 def char_length(c: Column) -> Column:

@@ -83,29 +83,37 @@ def blank_to_null(order_feed: DataFrame) -> DataFrame:
     return order_feed.select(*LINE_KEY, *[P.blank_to_null(F.col(c)).alias(c) for c in S.OPTIONAL_COLUMNS])
 
 
+def parsed_lines(order_feed: DataFrame) -> DataFrame:
+    """Feed lines with typed amounts, distance and order time plus ``<col>__bad`` flags."""
+    keep = [c for c in order_feed.columns if c not in P.PARSED_COLUMNS]
+    return P.parse_cells(order_feed, keep)
+
+
 def _bad_names(flags: list[tuple[str, Column]]) -> Column:
-    names = F.array(*[F.when(bad, F.lit(name)) for name, bad in flags])
-    return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
+    """Sorted names whose flag is true (names are listed in ascending order)."""
+    ordered = sorted(flags)
+    joined = F.concat_ws(",", *[F.when(bad, F.lit(name)) for name, bad in ordered])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def parse_amounts(order_feed: DataFrame) -> DataFrame:
     """The twelve numeric columns as decimals, with the names of unparseable cells."""
-    parsed = {c: P.parse_amount(F.col(c), S.BY_NAME[c].dtype) for c in S.AMOUNT_COLUMNS}
-    return order_feed.select(
+    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    return parsed.select(
         *LINE_KEY,
-        *[parsed[c][0].alias(c) for c in S.AMOUNT_COLUMNS],
-        _bad_names([(c, parsed[c][1]) for c in S.AMOUNT_COLUMNS]).alias("bad_columns"),
+        *S.AMOUNT_COLUMNS,
+        _bad_names([(c, F.col(f"{c}__bad")) for c in S.AMOUNT_COLUMNS]).alias("bad_columns"),
     )
 
 
 def parse_distance_km(order_feed: DataFrame) -> DataFrame:
-    value, bad = P.parse_distance(F.col("distance"))
-    return order_feed.select(*LINE_KEY, value.alias("distance_km"), bad.alias("bad"))
+    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    return parsed.select(*LINE_KEY, F.col("distance").alias("distance_km"), F.col("distance__bad").alias("bad"))
 
 
 def parse_order_timestamp(order_feed: DataFrame) -> DataFrame:
-    value, bad = P.parse_order_time(F.col("order_placed_at"))
-    return order_feed.select(*LINE_KEY, value.alias("order_placed_at"), bad.alias("bad"))
+    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    return parsed.select(*LINE_KEY, "order_placed_at", F.col("order_placed_at__bad").alias("bad"))
 
 
 def _length_checks() -> Column:
@@ -120,10 +128,22 @@ def _length_checks() -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def _too_long() -> Column:
+    """True when any length-limited cell of the line is over its limit."""
+    over = [P.char_length(F.col(c)) > F.lit(limit) for c, limit in S.LENGTH_LIMITS.items()]
+    out = over[0]
+    for o in over[1:]:
+        out = out | o
+    return F.coalesce(out, F.lit(False))
+
+
 def conform_staging(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Cells (and file paths) longer than their staging column allows."""
-    cells = order_feed.select(*LINE_KEY, F.explode(_length_checks()).alias("v")).select(
-        *LINE_KEY, "v.column_name", "v.char_length"
+    limited = order_feed.select(*LINE_KEY, *S.LENGTH_LIMITS)
+    cells = (
+        limited.filter(_too_long())
+        .select(*LINE_KEY, F.explode(_length_checks()).alias("v"))
+        .select(*LINE_KEY, "v.column_name", "v.char_length")
     )
     long_paths = feed_files.filter(P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).select(
         "feed_file_id", P.char_length(F.col("path")).cast("int").alias("char_length")
@@ -134,31 +154,42 @@ def conform_staging(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     return cells.unionByName(paths)
 
 
-def _error(column: str, reason: str) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"), F.col(column).alias("cell_value"), F.lit(reason).alias("reason")
-    )
-
-
-def _cell_errors() -> Column:
-    """Array of (column_name, cell_value, reason) for every failing cell of a line."""
-    errors: list[Column] = []
-    for c in S.AMOUNT_COLUMNS:
-        _, bad = P.parse_amount(F.col(c), S.BY_NAME[c].dtype)
-        errors.append(F.when(bad, _error(c, "amount")))
-    _, bad = P.parse_distance(F.col("distance"))
-    errors.append(F.when(bad, _error("distance", "distance")))
-    _, bad = P.parse_order_time(F.col("order_placed_at"))
-    errors.append(F.when(bad, _error("order_placed_at", "timestamp")))
-    for c, limit in S.LENGTH_LIMITS.items():
-        errors.append(F.when(P.char_length(F.col(c)) > F.lit(limit), _error(c, "length")))
-    return F.filter(F.array(*errors), lambda x: x.isNotNull())
+def _line_error_flag(parsed: DataFrame) -> Column:
+    out = _too_long()
+    for c in P.PARSED_COLUMNS:
+        out = out | F.col(f"{c}__bad")
+    return out
 
 
 def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Every cell that makes its file fail to load, with the reason."""
-    cells = order_feed.select(*LINE_KEY, F.explode(_cell_errors()).alias("e")).select(
-        *LINE_KEY, "e.column_name", "e.cell_value", "e.reason"
+    raw = order_feed.select(
+        *LINE_KEY,
+        *[F.col(c).alias(f"{c}__raw") for c in P.PARSED_COLUMNS],
+        *S.AMOUNT_COLUMNS,
+        "distance",
+        "order_placed_at",
+        *S.LENGTH_LIMITS,
+    )
+    parsed = parsed_lines(raw)
+    failing = parsed.filter(_line_error_flag(parsed))
+
+    def err(column: str, value: Column, reason: str, flag: Column) -> Column:
+        return F.when(
+            flag,
+            F.struct(F.lit(column).alias("column_name"), value.alias("cell_value"), F.lit(reason).alias("reason")),
+        )
+
+    errors = [err(c, F.col(f"{c}__raw"), "amount", F.col(f"{c}__bad")) for c in S.AMOUNT_COLUMNS]
+    errors.append(err("distance", F.col("distance__raw"), "distance", F.col("distance__bad")))
+    errors.append(err("order_placed_at", F.col("order_placed_at__raw"), "timestamp", F.col("order_placed_at__bad")))
+    errors += [
+        err(c, F.col(c), "length", F.coalesce(P.char_length(F.col(c)) > F.lit(limit), F.lit(False)))
+        for c, limit in S.LENGTH_LIMITS.items()
+    ]
+    cells = (
+        failing.select(*LINE_KEY, F.explode(F.filter(F.array(*errors), lambda x: x.isNotNull())).alias("e"))
+        .select(*LINE_KEY, "e.column_name", "e.cell_value", "e.reason")
     )
     long_paths = feed_files.filter(P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).select("feed_file_id")
     paths = order_feed.select(*LINE_KEY).join(long_paths, "feed_file_id").select(
@@ -170,11 +201,6 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
     return cells.unionByName(paths)
 
 
-def line_has_error() -> Column:
-    """True when any cell of the line fails to parse or is too long."""
-    return F.size(_cell_errors()) > 0
-
-
 def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
     """(feed_file_id, accepted, reason) for every upload.
 
@@ -183,7 +209,8 @@ def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
     per-file error flag is an aggregate that Spark combines map-side.
     """
     header = header_validation(feed_files, order_feed).select("feed_file_id", "accepted", "data_lines")
-    failing = order_feed.groupBy("feed_file_id").agg(F.max(line_has_error()).alias("has_bad_cell"))
+    parsed = parsed_lines(order_feed.select("feed_file_id", *P.PARSED_COLUMNS, *S.LENGTH_LIMITS))
+    failing = parsed.groupBy("feed_file_id").agg(F.max(_line_error_flag(parsed)).alias("has_bad_cell"))
     long_path = feed_files.select("feed_file_id", (P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).alias("long_path"))
     bad_cells = F.coalesce(F.col("has_bad_cell"), F.lit(False))
     bad_path = F.col("long_path") & (F.col("data_lines") > 0)
@@ -203,19 +230,15 @@ def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
 
 def typed_lines(order_feed: DataFrame) -> DataFrame:
     """Feed lines with every cell cleaned to its staging type (bad cells NULL)."""
+    parsed = parsed_lines(order_feed)
     cols: list[Column] = []
     for c in S.FEED_COLUMNS:
-        if c.rule == "keep":
-            cols.append(F.col(c.name))
-        elif c.rule == "optional":
+        if c.rule == "optional":
             cols.append(P.blank_to_null(F.col(c.name)).alias(c.name))
-        elif c.rule == "amount":
-            cols.append(P.parse_amount(F.col(c.name), c.dtype)[0].alias(c.name))
-        elif c.rule == "distance":
-            cols.append(P.parse_distance(F.col(c.name))[0].alias(c.name))
         else:
-            cols.append(P.parse_order_time(F.col(c.name))[0].alias(c.name))
-    return order_feed.select(*LINE_KEY, *cols)
+            cols.append(F.col(c.name))
+    rest = [c for c in order_feed.columns if c not in S.FEED_NAMES]
+    return parsed.select(*rest, *cols)
 
 
 def exact_duplicate_feed_lines(order_feed: DataFrame) -> DataFrame:

@@ -63,20 +63,38 @@ def _write_read(df: DataFrame, path: str, columns: list[str], partition: str | N
     return df.sparkSession.read.parquet(path).select(*columns)
 
 
-def build(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_RUN_CLOCK, reuse: bool = True) -> Warehouse:
-    """Refresh staging, dimensions and fact from a data set folder."""
+def assert_integrity(fact: DataFrame, dim_r: DataFrame, dim_c: DataFrame) -> None:
+    """Raise ``IntegrityError`` when any key, not-null or reference rule is broken."""
+    violations = wh.integrity_check(fact, dim_r, dim_c).filter("violations > 0").collect()
+    if violations:
+        raise IntegrityError(", ".join(f"{r.constraint_name}={r.violations}" for r in violations))
+
+
+def build(
+    spark: SparkSession,
+    folder: str,
+    clock: dt.datetime = DEFAULT_RUN_CLOCK,
+    reuse: bool = True,
+    check: bool = False,
+) -> Warehouse:
+    """Build staging, dimensions and fact from a data set folder.
+
+    Reports read these tables as built, so a broken rule (say, a fact row
+    without an order id) shows up in ``integrity_check`` rather than hiding
+    every report; ``check=True`` makes the build fail instead, as a
+    publishing refresh must.
+    """
     configure(spark)
     key = (spark.sparkContext.applicationId, folder, clock)
-    if reuse and key in _BUILDS:
+    if reuse and key in _BUILDS and not check:
         return _BUILDS[key]
     run = new_run_dir(spark, "warehouse")
     staging = _write_read(staging_frame(spark, folder, clock), f"{run}/staging", S.STAGING_COLUMNS, "load_date")
     dim_r = _write_read(wh.dim_restaurant(staging, clock), f"{run}/dim_restaurant", S.DIM_RESTAURANT_SCHEMA.names)
     dim_c = _write_read(wh.dim_customer(staging, clock), f"{run}/dim_customer", S.DIM_CUSTOMER_SCHEMA.names)
     fact = _write_read(wh.fact_orders(staging, dim_r, dim_c, clock), f"{run}/fact_orders", S.FACT_COLUMNS, "load_date")
-    violations = wh.integrity_check(fact, dim_r, dim_c).filter("violations > 0").collect()
-    if violations:
-        raise IntegrityError(", ".join(f"{r.constraint_name}={r.violations}" for r in violations))
+    if check:
+        assert_integrity(fact, dim_r, dim_c)
     built = Warehouse(staging, dim_r, dim_c, fact, run)
     _BUILDS[key] = built
     return built
