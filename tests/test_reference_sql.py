@@ -44,6 +44,7 @@ REPORTS = [
     (Q.customer_cohort_retention, "cohort_retention"),
     (Q.dish_popularity, "dish_popularity"),
     (Q.conflicting_order_versions, "conflicting_versions"),
+    (Q.wait_percentiles_by_partner, "wait_percentiles"),
 ]
 
 

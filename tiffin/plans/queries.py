@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import schema as S
-from tiffin.operators import feed, marts, quality, reports, staging, warehouse
+from tiffin.operators import approx, feed, marts, models, quality, reports, staging, warehouse
 from tiffin.plans.warehouse_build import DEFAULT_RUN_CLOCK, build
 from tiffin.session import configure
 from tiffin.sources import tables
@@ -255,4 +255,50 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohort_retention(build(spark, folder).fact)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F", "S"}]
+
+
+# Distribution summaries ---------------------------------------------------
+
+
+def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_daily(build(spark, folder).fact)
+
+
+def wait_percentiles_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.wait_percentiles_by_partner(build(spark, folder).fact)
+
+
+def approx_wait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_wait_percentiles(build(spark, folder).fact)
+
+
+def approx_top_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    w = build(spark, folder)
+    return approx.top_restaurants(w.fact, w.dim_restaurant)
+
+
+# Learned models -------------------------------------------------------------
+
+
+def rider_wait_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rider_wait_model(build(spark, folder).fact)
+
+
+def rejection_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rejection_risk_model(build(spark, folder).fact)
+
+
+def rating_from_review(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_from_review(build(spark, folder).staging)
+
+
+def restaurant_segments(spark: SparkSession, folder: str) -> DataFrame:
+    w = build(spark, folder)
+    return models.restaurant_segments(w.fact, w.dim_restaurant)
+
+
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.hourly_demand_forecast(build(spark, folder).fact)
+
+
+__all__ = [n for n, f in list(globals().items()) if callable(f) and getattr(f, "__module__", None) == __name__ and not n.startswith("_")]
