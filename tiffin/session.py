@@ -24,8 +24,27 @@ REQUIRED_CONF = {
 }
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send functions of ``module_name`` (and its submodules) to Python workers by value.
+
+    The few jobs that run Python in tasks (file copies, stateful streaming)
+    then work on executors where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job expects."""
+    ship_by_value("tiffin")
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
