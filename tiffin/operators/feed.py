@@ -154,7 +154,8 @@ def conform_staging(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     return cells.unionByName(paths)
 
 
-def _line_error_flag(parsed: DataFrame) -> Column:
+def line_error_flag(parsed: DataFrame) -> Column:
+    """True when any parsed cell of the line is bad or a length-limited cell is too long."""
     out = _too_long()
     for c in P.PARSED_COLUMNS:
         out = out | F.col(f"{c}__bad")
@@ -172,7 +173,7 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
         *S.LENGTH_LIMITS,
     )
     parsed = parsed_lines(raw)
-    failing = parsed.filter(_line_error_flag(parsed))
+    failing = parsed.filter(line_error_flag(parsed))
 
     def err(column: str, value: Column, reason: str, flag: Column) -> Column:
         return F.when(
@@ -210,7 +211,7 @@ def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
     """
     header = header_validation(feed_files, order_feed).select("feed_file_id", "accepted", "data_lines")
     parsed = parsed_lines(order_feed.select("feed_file_id", *P.PARSED_COLUMNS, *S.LENGTH_LIMITS))
-    failing = parsed.groupBy("feed_file_id").agg(F.max(_line_error_flag(parsed)).alias("has_bad_cell"))
+    failing = parsed.groupBy("feed_file_id").agg(F.max(line_error_flag(parsed)).alias("has_bad_cell"))
     long_path = feed_files.select("feed_file_id", (P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).alias("long_path"))
     bad_cells = F.coalesce(F.col("has_bad_cell"), F.lit(False))
     bad_path = F.col("long_path") & (F.col("data_lines") > 0)

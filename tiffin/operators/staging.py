@@ -128,3 +128,43 @@ def conflicting_order_versions(stg: DataFrame) -> DataFrame:
 def sample_for_audit(stg: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept independently with ``fraction``."""
     return stg.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def _checked_scan(scanned: DataFrame) -> DataFrame:
+    """Scanned CSV lines (path, line_no, 29 text cells) parsed, with a per-line error flag."""
+    parsed = feed.parsed_lines(scanned)
+    long_path = F.char_length(F.col("path")) > F.lit(S.SOURCE_FILE_MAX_LEN)
+    return parsed.withColumn("_bad", feed.line_error_flag(parsed) | long_path)
+
+
+def failing_files(scanned: DataFrame) -> DataFrame:
+    """Paths of scanned files with at least one failing cell."""
+    return (
+        _checked_scan(scanned)
+        .groupBy("path")
+        .agg(F.max("_bad").alias("_file_bad"))
+        .filter("_file_bad")
+        .select("path")
+    )
+
+
+def rows_from_scan(scanned: DataFrame, load_date: dt.date, clock: dt.datetime) -> DataFrame:
+    """Staging rows of scanned CSV lines whose whole file parses.
+
+    The per-file failure flag is an aggregate combined map-side; the lines
+    of failing files are then dropped with an anti join on the (small)
+    list of failing paths.
+    """
+    checked = _checked_scan(scanned)
+    bad = checked.groupBy("path").agg(F.max("_bad").alias("_file_bad")).filter("_file_bad").select("path")
+    good = checked.join(F.broadcast(bad), "path", "left_anti")
+    typed = good.select(
+        *[
+            (F.nullif(F.col(c.name), F.lit("")) if c.rule == "optional" else F.col(c.name)).alias(c.name)
+            for c in S.FEED_COLUMNS
+        ],
+        F.col("path").alias("source_file_name"),
+        F.lit(load_date).alias("load_date"),
+        F.lit(clock).cast(T.TimestampNTZType()).alias("loaded_at"),
+    )
+    return conform_to_staging(typed)
