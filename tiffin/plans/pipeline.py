@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,7 @@ from tiffin.operators import staging as stg_ops
 from tiffin.operators import warehouse as wh
 from tiffin.plans.warehouse_build import assert_integrity
 from tiffin.session import configure
-from tiffin.sources.csv_scan import header_records, raw_csv_scan
+from tiffin.sources.csv_scan import file_headers, header_records, raw_csv_scan
 
 STAGING_TABLE = "stg_food_delivery_orders"
 
@@ -87,16 +87,23 @@ def rows_for_date(spark: SparkSession, landing_root: str, load_date: dt.date, cl
 def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date, staging_db: str = "staging") -> int:
     """Make ``load_date``'s partition hold exactly ``rows``; returns the row count.
 
-    Non-empty input goes through a dynamic partition overwrite (only dates
-    written are replaced, at commit).  Empty input clears the date with a
-    static overwrite of that one partition.
+    Rows go through a dynamic partition overwrite (only dates written are
+    replaced, at commit); the row count is observed during that write.
+    When nothing was written, the date is cleared with a static overwrite
+    of that one partition.
     """
     configure(spark)
     table = f"{staging_db}.{STAGING_TABLE}"
     if spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
         raise RuntimeError("dynamic partition overwrite must be set on the session")
     ordered = rows.filter(F.col("load_date") == F.lit(load_date)).select(*S.STAGING_COLUMNS)
-    if ordered.limit(1).count() == 0:
+    written = Observation(f"loaded_{uuid.uuid4().hex[:8]}")
+    counted = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
+    # insertInto binds by position, and a partitioned table lists its
+    # partition column last.
+    counted.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    loaded = written.get["rows"]
+    if loaded == 0:
         fields = [f for f in S.STAGING_SCHEMA.fields if f.name != "load_date"]
         empty = f"empty_{uuid.uuid4().hex[:8]}"
         spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(empty)
@@ -105,20 +112,19 @@ def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date,
             f"SELECT * FROM {empty}"
         )
         spark.catalog.dropTempView(empty)
-        return 0
-    # insertInto binds by position, and a partitioned table lists its
-    # partition column last.
-    ordered.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    return spark.table(table).filter(F.col("load_date") == F.lit(load_date)).count()
+    return loaded
 
 
 def load_staging_date(
     spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime, staging_db: str = "staging"
-) -> tuple[int, DataFrame]:
-    """Parse one date's landed files into staging; returns (row count, rejected files)."""
+) -> int:
+    """Parse one date's landed files into staging; returns the loaded row count.
+
+    Files that fail their checks are left out (``rejected_files`` lists
+    them with the reason).
+    """
     rows = rows_for_date(spark, landing_root, load_date, clock)
-    count = replace_partition(spark, rows, load_date, staging_db)
-    return count, rejected_files(spark, landing_root, load_date)
+    return replace_partition(spark, rows, load_date, staging_db)
 
 
 def rejected_files(spark: SparkSession, landing_root: str, load_date: dt.date) -> DataFrame:
@@ -135,7 +141,7 @@ def rejected_files(spark: SparkSession, landing_root: str, load_date: dt.date) -
 
 def landed_dates(spark: SparkSession, landing_root: str) -> list[dt.date]:
     """Load dates present in the landing (one small row per date)."""
-    return sorted(r.load_date for r in header_records(spark, landing_root).select("load_date").distinct().collect())
+    return sorted(r.load_date for r in file_headers(spark, landing_root).select("load_date").distinct().collect())
 
 
 def load_all_dates(
@@ -169,10 +175,15 @@ def load_all_dates(
 
 
 def _committed(spark: SparkSession, progress: str, stamp: str) -> set[dt.date]:
-    try:
-        marks = spark.read.parquet(f"{progress.rstrip('/')}/run={stamp}")
-    except Exception:
+    from pyarrow import fs as pafs
+
+    from tiffin.sources.landing import _fs
+
+    folder = f"{progress.rstrip('/')}/run={stamp}"
+    filesystem, path = _fs(folder)
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
         return set()
+    marks = spark.read.parquet(folder)
     return {r.load_date for r in marks.select("load_date").distinct().collect()}
 
 

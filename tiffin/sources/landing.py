@@ -34,6 +34,8 @@ LANDED_SCHEMA = T.StructType(
 def _fs(uri: str):
     from pyarrow import fs as pafs
 
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)
