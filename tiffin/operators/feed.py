@@ -172,8 +172,10 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
         "order_placed_at",
         *S.LENGTH_LIMITS,
     )
-    parsed = parsed_lines(raw)
-    failing = parsed.filter(line_error_flag(parsed))
+    # No row filter before the explode: a filter on parsed values would be
+    # pushed below the parsing projections and parse every cell twice; the
+    # explode of an empty error list already drops the good lines.
+    failing = parsed_lines(raw)
 
     def err(column: str, value: Column, reason: str, flag: Column) -> Column:
         return F.when(
@@ -205,27 +207,33 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
 def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
     """(feed_file_id, accepted, reason) for every upload.
 
-    A file loads only when its header is accepted and none of its cells
-    fails (a path over the length limit fails every line of the file).  The
-    per-file error flag is an aggregate that Spark combines map-side.
+    A file loads only when its header names every required column (or it
+    has no data lines) and none of its cells fails; a path over the length
+    limit fails every line of the file.  Line counts and the error flag come
+    from one aggregate over the parsed lines, combined map-side.
     """
-    header = header_validation(feed_files, order_feed).select("feed_file_id", "accepted", "data_lines")
+    req = required_headers()
     parsed = parsed_lines(order_feed.select("feed_file_id", *P.PARSED_COLUMNS, *S.LENGTH_LIMITS))
-    failing = parsed.groupBy("feed_file_id").agg(F.max(line_error_flag(parsed)).alias("has_bad_cell"))
-    long_path = feed_files.select("feed_file_id", (P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).alias("long_path"))
+    per_file = parsed.groupBy("feed_file_id").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.max(line_error_flag(parsed)).alias("has_bad_cell")
+    )
+    meta = feed_files.select(
+        "feed_file_id",
+        (F.size(F.array_except(req, F.col("header"))) == 0).alias("header_complete"),
+        (P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).alias("long_path"),
+    )
+    joined = meta.join(per_file, "feed_file_id", "left")
+    lines = F.coalesce(F.col("data_lines"), F.lit(0))
+    header_ok = F.col("header_complete") | (lines == 0)
     bad_cells = F.coalesce(F.col("has_bad_cell"), F.lit(False))
-    bad_path = F.col("long_path") & (F.col("data_lines") > 0)
-    return (
-        header.join(failing, "feed_file_id", "left")
-        .join(long_path, "feed_file_id", "left")
-        .select(
-            "feed_file_id",
-            (F.col("accepted") & ~bad_cells & ~bad_path).alias("accepted"),
-            F.when(~F.col("accepted"), F.lit("missing required headers"))
-            .when(bad_cells, F.lit("unparseable or over-long cells"))
-            .when(bad_path, F.lit("path too long"))
-            .alias("reason"),
-        )
+    bad_path = F.col("long_path") & (lines > 0)
+    return joined.select(
+        "feed_file_id",
+        (header_ok & ~bad_cells & ~bad_path).alias("accepted"),
+        F.when(~header_ok, F.lit("missing required headers"))
+        .when(bad_cells, F.lit("unparseable or over-long cells"))
+        .when(bad_path, F.lit("path too long"))
+        .alias("reason"),
     )
 
 

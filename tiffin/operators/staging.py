@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin import schema as S
+from tiffin.functions import parsing as P
 from tiffin.operators import feed
 
 
@@ -39,38 +40,56 @@ def widen_legacy(legacy: DataFrame) -> DataFrame:
     return conform_to_staging(legacy)
 
 
-def landed_accepted_files(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
-    """(feed_file_id, path, load_date) of landed files that pass every check."""
-    landing = feed.current_landing(feed_files).select("feed_file_id", "path", "landed_date")
-    landed_lines = order_feed.join(landing.select("feed_file_id"), "feed_file_id", "left_semi")
-    landed_meta = feed_files.join(landing.select("feed_file_id"), "feed_file_id", "left_semi")
-    status = feed.file_status(landed_meta, landed_lines).filter("accepted").select("feed_file_id")
-    return landing.join(status, "feed_file_id").select(
-        "feed_file_id", "path", F.col("landed_date").alias("load_date")
-    )
-
-
 def loaded_rows(
     feed_files: DataFrame,
     order_feed: DataFrame,
     clock: dt.datetime,
     load_date: dt.date | None = None,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Staging rows of every accepted line of the current landing.
 
-    ``load_date`` restricts the load to one date's folder.  Repeated lines
-    stay repeated; ``source_file_name`` is the landed path and ``loaded_at``
-    the run clock.
+    Each landed line is parsed once, with a flag for failing cells.  Given
+    ``stage_dir``, the parsed lines are written there first, so that the
+    per-file check (a map-side combined aggregate over the flags) and the
+    final rows read the parsed values instead of parsing twice.  A file is
+    accepted when its header names every required column (or it has no
+    lines), no cell fails and its path fits.  ``load_date`` restricts the
+    load to one date's folder.  Repeated lines stay repeated;
+    ``source_file_name`` is the landed path and ``loaded_at`` the run clock.
     """
-    files = landed_accepted_files(feed_files, order_feed)
+    landing = feed.current_landing(feed_files).select(
+        "feed_file_id", "path", F.col("landed_date").alias("load_date"), "header"
+    )
     if load_date is not None:
-        files = files.filter(F.col("load_date") == F.lit(load_date))
-    lines = feed.typed_lines(order_feed).join(files, "feed_file_id")
-    return conform_to_staging(
-        lines.withColumn("source_file_name", F.col("path")).withColumn(
-            "loaded_at", F.lit(clock).cast(T.TimestampNTZType())
-        )
+        landing = landing.filter(F.col("load_date") == F.lit(load_date))
+    lines = order_feed.join(landing.select("feed_file_id", "path", "load_date"), "feed_file_id")
+    parsed = feed.parsed_lines(lines)
+    flagged = parsed.withColumn(
+        "_bad", feed.line_error_flag(parsed) | (F.char_length(F.col("path")) > F.lit(S.SOURCE_FILE_MAX_LEN))
     )
+    if stage_dir is not None:
+        flagged.write.mode("errorifexists").parquet(stage_dir)
+        flagged = flagged.sparkSession.read.parquet(stage_dir)
+    per_file = flagged.groupBy("feed_file_id").agg(F.max("_bad").alias("_file_bad"))
+    required = feed.required_headers()
+    accepted = (
+        landing.select("feed_file_id", (F.size(F.array_except(required, F.col("header"))) == 0).alias("_header_ok"))
+        .join(per_file, "feed_file_id")
+        .filter(F.col("_header_ok") & ~F.col("_file_bad"))
+        .select("feed_file_id")
+    )
+    rows = flagged.join(accepted, "feed_file_id")
+    typed = rows.select(
+        *[
+            (P.blank_to_null(F.col(c.name)) if c.rule == "optional" else F.col(c.name)).alias(c.name)
+            for c in S.FEED_COLUMNS
+        ],
+        F.col("path").alias("source_file_name"),
+        "load_date",
+        F.lit(clock).cast(T.TimestampNTZType()).alias("loaded_at"),
+    )
+    return conform_to_staging(typed)
 
 
 def landed_dates(feed_files: DataFrame) -> DataFrame:
@@ -79,7 +98,11 @@ def landed_dates(feed_files: DataFrame) -> DataFrame:
 
 
 def staging_all_dates(
-    feed_files: DataFrame, order_feed: DataFrame, legacy: DataFrame, clock: dt.datetime
+    feed_files: DataFrame,
+    order_feed: DataFrame,
+    legacy: DataFrame,
+    clock: dt.datetime,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """The staging table after loading every landed date over the existing rows.
 
@@ -88,7 +111,7 @@ def staging_all_dates(
     are kept unchanged.
     """
     kept = widen_legacy(legacy).join(F.broadcast(landed_dates(feed_files)), "load_date", "left_anti")
-    return conform_to_staging(kept).unionByName(loaded_rows(feed_files, order_feed, clock))
+    return conform_to_staging(kept).unionByName(loaded_rows(feed_files, order_feed, clock, stage_dir=stage_dir))
 
 
 def latest_order_versions(stg: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def create_staging_table(spark: SparkSession, location: str, staging_db: str = "
     if isinstance(items, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         target = f"{location.rstrip('/')}/{STAGING_TABLE}-{uuid.uuid4().hex[:8]}"
         widened = stg_ops.conform_to_staging(current)
-        widened.write.mode("errorifexists").partitionBy("load_date").parquet(target)
+        widened.hint("rebalance", "load_date").write.mode("errorifexists").partitionBy("load_date").parquet(target)
         kept = f"{table}_pre_widen_{uuid.uuid4().hex[:8]}"
         spark.sql(f"ALTER TABLE {table} RENAME TO {kept}")
         spark.sql(
@@ -209,7 +209,8 @@ def refresh_warehouse(
     wh.dim_customer(stg, clock).write.parquet(paths["dim_customer"])
     dim_r = spark.read.parquet(paths["dim_restaurant"])
     dim_c = spark.read.parquet(paths["dim_customer"])
-    wh.fact_orders(stg, dim_r, dim_c, clock).write.partitionBy("load_date").parquet(paths["fact_orders"])
+    fact_rows = wh.fact_orders(stg, dim_r, dim_c, clock).hint("rebalance", "load_date")
+    fact_rows.write.partitionBy("load_date").parquet(paths["fact_orders"])
     fact = spark.read.parquet(paths["fact_orders"]).select(*S.FACT_COLUMNS)
     assert_integrity(fact, dim_r, dim_c)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse_db}")

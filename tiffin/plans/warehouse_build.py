@@ -44,7 +44,9 @@ class IntegrityError(RuntimeError):
     """Raised when a rebuilt warehouse breaks a key, not-null or reference rule."""
 
 
-def staging_frame(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_RUN_CLOCK) -> DataFrame:
+def staging_frame(
+    spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_RUN_CLOCK, stage_dir: str | None = None
+) -> DataFrame:
     """The staging table after loading every landed date (not yet written)."""
     configure(spark)
     return stg_ops.staging_all_dates(
@@ -52,10 +54,16 @@ def staging_frame(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT
         tables.order_feed(spark, folder),
         tables.staging_legacy(spark, folder),
         clock,
+        stage_dir,
     )
 
 
 def _write_read(df: DataFrame, path: str, columns: list[str], partition: str | None = None) -> DataFrame:
+    if partition:
+        # Group rows of a partition value into few tasks (adaptive execution
+        # splits a value that is too large), instead of every task writing a
+        # small file for every value.
+        df = df.hint("rebalance", partition)
     writer = df.write.mode("errorifexists")
     if partition:
         writer = writer.partitionBy(partition)
@@ -89,7 +97,9 @@ def build(
     if reuse and key in _BUILDS and not check:
         return _BUILDS[key]
     run = new_run_dir(spark, "warehouse")
-    staging = _write_read(staging_frame(spark, folder, clock), f"{run}/staging", S.STAGING_COLUMNS, "load_date")
+    staging = _write_read(
+        staging_frame(spark, folder, clock, f"{run}/parsed_lines"), f"{run}/staging", S.STAGING_COLUMNS, "load_date"
+    )
     dim_r = _write_read(wh.dim_restaurant(staging, clock), f"{run}/dim_restaurant", S.DIM_RESTAURANT_SCHEMA.names)
     dim_c = _write_read(wh.dim_customer(staging, clock), f"{run}/dim_customer", S.DIM_CUSTOMER_SCHEMA.names)
     fact = _write_read(wh.fact_orders(staging, dim_r, dim_c, clock), f"{run}/fact_orders", S.FACT_COLUMNS, "load_date")
