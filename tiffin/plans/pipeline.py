@@ -78,9 +78,11 @@ def create_staging_table(spark: SparkSession, location: str, staging_db: str = "
     return spark.table(table).select(*S.STAGING_COLUMNS)
 
 
-def rows_for_date(spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime) -> DataFrame:
+def rows_for_date(
+    spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime, headers: list | None = None
+) -> DataFrame:
     """Staging rows of one date's landed files that pass their checks."""
-    scanned = raw_csv_scan(spark, landing_root, load_date)
+    scanned = raw_csv_scan(spark, landing_root, load_date, headers)
     return stg_ops.rows_from_scan(scanned, load_date, clock)
 
 
@@ -116,14 +118,19 @@ def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date,
 
 
 def load_staging_date(
-    spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime, staging_db: str = "staging"
+    spark: SparkSession,
+    landing_root: str,
+    load_date: dt.date,
+    clock: dt.datetime,
+    staging_db: str = "staging",
+    headers: list | None = None,
 ) -> int:
     """Parse one date's landed files into staging; returns the loaded row count.
 
     Files that fail their checks are left out (``rejected_files`` lists
     them with the reason).
     """
-    rows = rows_for_date(spark, landing_root, load_date, clock)
+    rows = rows_for_date(spark, landing_root, load_date, clock, headers)
     return replace_partition(spark, rows, load_date, staging_db)
 
 
@@ -162,10 +169,12 @@ def load_all_dates(
     configure(spark)
     stamp = clock.strftime("%Y%m%dT%H%M%S")
     done = _committed(spark, progress, stamp)
-    for day in landed_dates(spark, landing_root):
+    # One listing and one header read for the whole landing (a row per file).
+    headers = file_headers(spark, landing_root).collect()
+    for day in sorted({h["load_date"] for h in headers}):
         if day in done:
             continue
-        load_staging_date(spark, landing_root, day, clock, staging_db)
+        load_staging_date(spark, landing_root, day, clock, staging_db, headers)
         spark.createDataFrame([(day, stamp)], "load_date date, run string").write.mode("overwrite").parquet(
             f"{progress.rstrip('/')}/run={stamp}/load_date={day.isoformat()}"
         )
@@ -187,6 +196,17 @@ def _committed(spark: SparkSession, progress: str, stamp: str) -> set[dt.date]:
     return {r.load_date for r in marks.select("load_date").distinct().collect()}
 
 
+def create_warehouse_tables(spark: SparkSession, warehouse_db: str = "warehouse") -> None:
+    """Create the warehouse namespace if absent.
+
+    The dimension and fact names are views that a refresh points at its
+    written files, so they appear with the first successful refresh and
+    are never left half-built.
+    """
+    configure(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse_db}")
+
+
 def refresh_warehouse(
     spark: SparkSession,
     location: str,
