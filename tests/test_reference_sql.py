@@ -94,6 +94,25 @@ def test_report_matches_sql(spark, dataset, query, sql_name):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_exact_duplicate_lines(spark, dataset):
+@pytest.mark.parametrize(
+    "query,sql_name",
+    [
+        (Q.exact_duplicate_feed_lines, "exact_duplicate_lines"),
+        (Q.map_source_columns, "pass_through_columns"),
+        (Q.blank_to_null, "optional_text_columns"),
+    ],
+    ids=["exact_duplicate_lines", "pass_through_columns", "optional_text_columns"],
+)
+def test_feed_queries_match_sql(spark, dataset, query, sql_name):
     folder = data_dir(dataset)
-    assert_same(Q.exact_duplicate_feed_lines(spark, folder), duck(folder), load("exact_duplicate_lines"))
+    assert_same(query(spark, folder), duck(folder), load(sql_name))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_event_hour_demand_sql(spark, dataset):
+    folder = data_dir(dataset)
+    fact = build(spark, folder).fact
+    hourly = fact.groupBy("order_date", "order_hour").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue")
+    )
+    assert_same(hourly, duck(folder), with_warehouse(load("event_hour_demand")))
