@@ -171,14 +171,20 @@ def failing_files(scanned: DataFrame) -> DataFrame:
     )
 
 
-def rows_from_scan(scanned: DataFrame, load_date: dt.date, clock: dt.datetime) -> DataFrame:
+def rows_from_scan(
+    scanned: DataFrame, load_date: dt.date, clock: dt.datetime, stage_dir: str | None = None
+) -> DataFrame:
     """Staging rows of scanned CSV lines whose whole file parses.
 
     The per-file failure flag is an aggregate combined map-side; the lines
     of failing files are then dropped with an anti join on the (small)
-    list of failing paths.
+    list of failing paths.  Given ``stage_dir``, the parsed lines are
+    written there once, so the CSV is read and parsed a single time.
     """
     checked = _checked_scan(scanned)
+    if stage_dir is not None:
+        checked.write.mode("errorifexists").parquet(stage_dir)
+        checked = checked.sparkSession.read.parquet(stage_dir)
     bad = checked.groupBy("path").agg(F.max("_bad").alias("_file_bad")).filter("_file_bad").select("path")
     good = checked.join(F.broadcast(bad), "path", "left_anti")
     typed = good.select(

@@ -30,7 +30,7 @@ from tiffin import schema as S
 from tiffin.operators import staging as stg_ops
 from tiffin.operators import warehouse as wh
 from tiffin.plans.warehouse_build import assert_integrity
-from tiffin.session import configure
+from tiffin.session import configure, new_run_dir
 from tiffin.sources.csv_scan import file_headers, header_records, raw_csv_scan
 
 STAGING_TABLE = "stg_food_delivery_orders"
@@ -81,9 +81,14 @@ def create_staging_table(spark: SparkSession, location: str, staging_db: str = "
 def rows_for_date(
     spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime, headers: list | None = None
 ) -> DataFrame:
-    """Staging rows of one date's landed files that pass their checks."""
+    """Staging rows of one date's landed files that pass their checks.
+
+    The parsed lines are staged once in a new folder under the shared
+    checkpoint location, so each file is read and parsed a single time.
+    """
     scanned = raw_csv_scan(spark, landing_root, load_date, headers)
-    return stg_ops.rows_from_scan(scanned, load_date, clock)
+    stage = new_run_dir(spark, f"parsed-{load_date.isoformat()}")
+    return stg_ops.rows_from_scan(scanned, load_date, clock, f"{stage}/lines")
 
 
 def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date, staging_db: str = "staging") -> int:
