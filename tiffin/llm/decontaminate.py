@@ -25,6 +25,8 @@ FINGERPRINTS_AT_ONCE = 4_000_000
 
 #: Runs of a-z, 0-9 and all characters beyond ASCII, in lower-cased text.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same words before A-Z are lower-cased.
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words() -> Column:
@@ -102,7 +104,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     leaves every document clean.
     """
     hits, wanted = benchmark_windows(documents, benchmark)
-    report = documents.select("doc_id", identity().alias("id"), F.coalesce(F.size(_words()), F.lit(0)).cast("bigint").alias("n_words"))
+    report = documents.select("doc_id", identity().alias("id"), F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("bigint").alias("n_words"))
     spans = hits.groupBy("id").agg(F.collect_list(F.struct("at", (F.col("at") + F.col("width")).alias("end"))).alias("spans"))
     pairs = hits.select("id", "width", "window").distinct().join(wanted, ["width", "window"])
     named = pairs.where("item is not null").select("id", "item").distinct().groupBy("id")

@@ -6,11 +6,14 @@ benchmark, labels and pages as Parquet, and returns a result for all rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontaminate, line_dedup, mixing, simhash, toxicity
-from tiffin.session import configure
+from tiffin.llm import decontaminate, language, line_dedup, main_text, minhash, mixing, passages, simhash, toxicity
+from tiffin.llm import token_counts as tokens
+from tiffin.session import configure, new_run_dir
 
 #: In the order of prediction: texts of low quality help to tell toxic ones.
 TOXICITY_CATEGORIES = ["unusable", "toxic"]
@@ -53,3 +56,35 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2048, starting from an empty cache."""
+    documents = table(spark, folder, "documents")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = tokens.token_counts(documents, file, new_run_dir(spark, "token-counts") + "/cache")
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; models learn from two thirds of the documents."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = language.detect_language(documents, language.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "sure")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of every document and of an edited version of it."""
+    return minhash.fingerprints(table(spark, folder, "documents"))
+
+
+def passage_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    cut = passages.without_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
