@@ -36,5 +36,6 @@ def chosen_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     ``chosen`` has a row per identity: id, n (its number of rows in documents)
     and any columns to add.  Only repeated rows are compared with each other.
     """
-    found = documents.withColumn("id", identity()).join(chosen, "id")
-    return found.where("n = 1").unionByName(found.where("n > 1").dropDuplicates(["id"])).drop("id", "n")
+    found = documents.select(identity().alias("id"), F.struct(*(f"`{c}`" for c in documents.columns)).alias("row")).join(chosen, "id")
+    once = found.where("n = 1").unionByName(found.where("n > 1").dropDuplicates(["id"]))
+    return once.select("row.*", *(c for c in chosen.columns if c not in ("id", "n")))

@@ -123,5 +123,5 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a window of a benchmark item."""
     hits, _ = benchmark_windows(documents, benchmark)
-    found = documents.withColumn("id", identity())
-    return found.join(hits.select("id").distinct(), "id", "left_anti").select(*(f"`{c}`" for c in documents.columns))
+    found = documents.select(identity().alias("id"), F.struct(*(f"`{c}`" for c in documents.columns)).alias("row"))
+    return found.join(hits.select("id").distinct(), "id", "left_anti").select("row.*")

@@ -110,14 +110,14 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.regexp_count(F.array_join(F.slice(line, run["start"] + 1, run["stop"] - run["start"]), "\n"), F.lit(r"\S+"))
         >= min_words
     )
-    joined = documents.withColumn("doc", doc).alias("d").join(runs.alias("r"), "doc", "left")
     others = [name for name in documents.columns if name not in ("n_lines", "n_removed")]
-    cut = joined.select(
-        F.struct(*(F.col(f"d.`{name}`") for name in others)).alias("row"),
+    rows = documents.select(doc.alias("doc"), F.struct(*(f"`{name}`" for name in others)).alias("row"))
+    cut = rows.join(runs, "doc", "left").select(
+        "row",
         let(
-            F.split("d.text", "\n"),
+            F.split("row.text", "\n"),
             lambda line: let(
-                F.filter(F.coalesce("r.runs", F.array().cast(RUNS)), long_enough(line)),
+                F.filter(F.coalesce("runs", F.array().cast(RUNS)), long_enough(line)),
                 lambda run: F.struct(F.size(line).alias("lines"), F.when(F.size(run) > 0, _without(line, run)).alias("kept")),
             ),
         ).alias("cut"),

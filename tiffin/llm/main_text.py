@@ -1,7 +1,8 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup is stripped so that every block element is a line.  Menus, headers,
-footers, adverts, forms and the like leave empty lines behind.  The text
+footers, adverts, forms and the like are left out; those that frame a page leave
+empty lines behind.  The text
 lengths of a sliding window of lines then rise where the main text begins (a
 surge) and fall to nothing where it ends (a dive).
 """
@@ -80,7 +81,7 @@ def _lines(html: str) -> list[str]:
         if not closing and name not in ("html", "body", "article", "main") and (name in SKIPPED or NOT_MAIN.search(names)):
             if name not in INLINE:
                 end_line()
-                if not article:
+                if name in SKIPPED and not article:
                     lines.extend([""] * WINDOW_LINES)
             if name not in VOID and not tag[3].endswith("/"):
                 skipped, depth = name, 1

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text is handled alone.
 PIECE_BYTES = 4 << 20
@@ -29,7 +30,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 def pieces(batches: Iterable[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     """Batches cut into slices of about ``PIECE_BYTES`` bytes of column ``text``."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0), dtype=np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         at = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
@@ -41,7 +42,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: int) -> Iterator[pa.RecordBa
 
 def encoded(column: pa.Array) -> list[bytes]:
     """The texts of a column as UTF-8 bytes; null is empty."""
-    return pa.compute.fill_null(column.cast(pa.binary()), b"").to_pylist()
+    return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
