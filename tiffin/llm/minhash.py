@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tiffin.llm.texts import Words, run_hashes
 from tiffin.session import checkpoint_root
@@ -63,8 +64,8 @@ def signatures(texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _hex(signature: np.ndarray) -> list[str]:
-    return [row.astype(">u2").tobytes().hex() for row in signature]
+def _packed(signature: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in signature.astype(">u2")], pa.binary())
 
 
 def _edited(text: str, after: str) -> str:
@@ -74,7 +75,7 @@ def _edited(text: str, after: str) -> str:
 
 
 RESULT = (
-    "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    "n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 )
 
 
@@ -86,9 +87,9 @@ def _compare(ids: list, texts: list[str]) -> list[pa.Array]:
     return [
         pa.array(ids[:-1]),
         pa.array([len(t) for t in texts[:-1]], pa.int64()),
-        pa.array([hashlib.sha256(t).hexdigest() for t in edited], pa.string()),
-        pa.array(_hex(raw[:-1]), pa.string()),
-        pa.array(_hex(changed), pa.string()),
+        pa.array([hashlib.sha256(t).digest() for t in edited], pa.binary()),
+        _packed(raw[:-1]),
+        _packed(changed),
         pa.array((raw[:-1] == changed).mean(axis=1)),
         pa.array((raw[:-1] == raw[1:]).mean(axis=1)),
     ]
@@ -139,10 +140,8 @@ def fingerprints(documents: DataFrame) -> DataFrame:
             ends = [pa.array([first[0], ids[-1]], documents_type), *(pa.nulls(2, t) for t in result_types)]
             yield pa.RecordBatch.from_arrays([*ends, pa.array([first[1], texts[-1]], pa.string()), pa.array([False, True])], [*names, "edge", "last"])
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     documents_type = to_arrow_type(documents.schema["doc_id"].dataType)
-    result_types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    result_types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     order = ["doc_id", "tie"]
     ranged = documents.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(*order).sortWithinPartitions(*order)
     found = (
@@ -166,4 +165,6 @@ def fingerprints(documents: DataFrame) -> DataFrame:
                 result = _compare([doc_id, None], [text, after])
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id], documents_type), *result[1:]], names)
 
-    return found.where("last is null").select(*names).unionByName(pairs.mapInArrow(across, f"doc_id {kind}, {RESULT}"))
+    results = found.where("last is null").select(*names).unionByName(pairs.mapInArrow(across, f"doc_id {kind}, {RESULT}"))
+    digests = {name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")}
+    return results.withColumns(digests)

@@ -27,15 +27,15 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Batches cut into slices of about ``PIECE_BYTES`` bytes of column ``text``."""
+def pieces(batches: Iterable[pa.RecordBatch], text: int, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut into slices of about ``size`` bytes of column ``text``."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         at = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
             before = at[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(at, before + PIECE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(at, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

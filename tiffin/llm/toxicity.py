@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.texts import Words, encoded, pieces
 
 #: Labelled documents that the models are fitted on at most, those of the lowest hash.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 8_000
 #: Longer texts aren't sampled for fitting (they are judged like all others).
 SAMPLE_TEXT_CHARS = 50_000
 #: Words or beginnings that each category's model looks at.
@@ -140,19 +140,36 @@ def fit(documents: DataFrame, labels: DataFrame, categories: list[str]) -> list[
 
     ``labels`` has doc_id and the ``categories`` as columns of 0 and 1, in the
     order in which they are to be predicted.  Labels that are null, or of a
-    doc_id that is null or not in ``documents``, aren't used.
+    doc_id that is null or not in ``documents``, aren't used.  One task fits
+    the models; the sample's size is bounded.
     """
     known = labels.select("doc_id", *(F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories))).dropna()
-    rows = (
+    sample = (
         documents.where(F.length("text") <= SAMPLE_TEXT_CHARS)
         .select("doc_id", "text")
         .join(known, "doc_id")
         .orderBy(F.xxhash64("doc_id"), *known.columns, "text")
         .limit(SAMPLE_ROWS)
-        .toArrow()
     )
-    texts = [t.encode() for t in rows["text"].to_pylist()]
-    return fit_chain(texts, np.column_stack([rows[c].to_numpy() for c in known.columns[1:]]))[0]
+
+    targets = known.columns[1:]
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text")])
+        labelled = np.column_stack([rows[c].to_numpy() for c in targets])
+        chain, _ = fit_chain([t.encode() for t in rows["text"].to_pylist()], labelled)
+        fields = [(i, link.marks.view(np.int64), link.weights, link.earlier, link.offset) for i, link in enumerate(chain)]
+        return pa.Table.from_arrays([pa.array(list(x)) for x in zip(*fields, strict=True)], names)
+
+    names = ["place", "marks", "weights", "earlier", "offset"]
+    schema = "place bigint, marks array<bigint>, weights array<double>, earlier array<double>, offset double"
+    links = sample.groupBy().applyInArrow(run, schema).orderBy("place").collect()
+    chain = [
+        Link(np.array(x.marks, np.int64).view(np.uint64), np.array(x.weights, float), np.array(x.earlier, float), x.offset)
+        for x in links
+    ]
+    never = [Link(np.zeros(0, np.uint64), np.zeros(0), np.zeros(i), -30.0) for i in range(len(categories))]
+    return chain or never
 
 
 def _judged(chain: list[Link], texts: list[bytes]) -> np.ndarray:
