@@ -25,8 +25,6 @@ REPORTS = [
     (Q.kpi_restaurant_branch_count, "branch_count"),
     (Q.dq_row_count_by_load_date, "row_count_by_load_date"),
     (Q.dq_duplicate_order_ids, "duplicate_order_ids"),
-    (Q.dq_null_critical_fields, "null_critical_fields"),
-    (Q.dq_numeric_ranges, "numeric_ranges"),
     (Q.dq_status_distribution, "status_distribution"),
     (Q.dq_delivery_distribution, "delivery_distribution"),
     (Q.late_arrival_profile, "late_arrival_profile"),

@@ -84,12 +84,12 @@ def top_restaurants(fact: DataFrame, dim_r: DataFrame, min_share: float = 0.01)
 
     One pass: per-restaurant counts are combined map-side (one partial row
     per restaurant per task), so a restaurant with a tenth of all orders
-    costs nothing extra.  The grand total is the sum of those counts (one
-    scalar), and the threshold test is exact.
+    costs nothing extra.  The grand total is the sum of those counts, one row
+    that is joined to them, and the threshold test is exact.
     """
     per_key = fact.groupBy("restaurant_key").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_key.agg(F.sum("_n")).first()[0] or 0
-    heavy = per_key.filter(F.col("_n") >= F.lit(min_share) * F.lit(total))
+    total = per_key.agg(F.sum("_n").alias("_total"))
+    heavy = per_key.join(F.broadcast(total), F.col("_n") >= F.lit(min_share) * F.col("_total"))
     return heavy.join(dim_r.select("restaurant_key", "restaurant_id"), "restaurant_key").select(
         "restaurant_id", F.col("_n").cast("double").alias("approx_orders")
     )

@@ -191,7 +191,7 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
         for c, limit in S.LENGTH_LIMITS.items()
     ]
     cells = (
-        failing.select(*LINE_KEY, F.explode(F.filter(F.array(*errors), lambda x: x.isNotNull())).alias("e"))
+        failing.select(*LINE_KEY, F.explode(F.when(line_error_flag(failing), F.array_compact(F.array(*errors)))).alias("e"))
         .select(*LINE_KEY, "e.column_name", "e.cell_value", "e.reason")
     )
     long_paths = feed_files.filter(P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).select("feed_file_id")

@@ -86,19 +86,23 @@ def dish_popularity(fact: DataFrame) -> DataFrame:
     """Ordered quantity and order count per dish, from the items text.
 
     The items text is split on ', ' and each entry read as
-    '<quantity> x <name>'; other entries are ignored.  Entries aggregate per
-    (order row, dish) so that a dish named twice in one basket counts that
-    order once, then per dish; both aggregates combine map-side.
+    '<quantity> x <name>'; other entries are ignored.  A dish named twice in
+    one basket is merged within the row and counts that order once, so only
+    the aggregate per dish is shuffled.
     """
-    entries = fact.select("order_key", F.explode(F.split(F.col("items_in_order"), ", ")).alias("entry"))
-    parsed = entries.select(
-        "order_key",
-        F.regexp_extract("entry", ITEM_PATTERN, 1).alias("qty_text"),
-        F.regexp_replace(F.regexp_extract("entry", ITEM_PATTERN, 2), r"(?U)^\s+|\s+$", "").alias("dish"),
-    ).filter(F.col("qty_text") != "")
-    per_row = parsed.groupBy("order_key", "dish").agg(F.sum(F.col("qty_text").cast("decimal(38,0)")).alias("q"))
-    return per_row.groupBy("dish").agg(
-        F.sum("q").cast("long").alias("quantity"), F.count(F.lit(1)).alias("order_count")
+    entry = F.filter(F.split("items_in_order", ", "), lambda e: F.regexp_extract(e, ITEM_PATTERN, 1) != "")
+    parsed = F.transform(
+        entry,
+        lambda e: F.struct(
+            F.regexp_replace(F.regexp_extract(e, ITEM_PATTERN, 2), r"(?U)^\s+|\s+$", "").alias("dish"),
+            F.regexp_extract(e, ITEM_PATTERN, 1).cast("decimal(38,0)").alias("q"),
+        ),
+    )
+    baskets = fact.select(parsed.alias("basket"))
+    entries = baskets.select(F.posexplode("basket").alias("i", "e"), F.col("basket.dish").alias("dishes"))
+    first = F.col("i") + 1 == F.array_position("dishes", F.col("e.dish"))
+    return entries.groupBy(F.col("e.dish").alias("dish")).agg(
+        F.sum("e.q").cast("long").alias("quantity"), F.count_if(first).alias("order_count")
     )
 
 

@@ -149,8 +149,18 @@ def conflicting_order_versions(stg: DataFrame) -> DataFrame:
 
 
 def sample_for_audit(stg: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with ``fraction``."""
-    return stg.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible sample: each row is kept independently with probability ``fraction``.
+
+    A hash of the row's content, the seed and its number among identical rows
+    decides, so the same rows are kept however the table is stored or read.
+    """
+    numbered = (
+        stg.groupBy(*stg.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*stg.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"))
+    )
+    draw = F.shiftrightunsigned(F.xxhash64(*stg.columns, "_i", F.lit(seed)), 11)  # 53 random bits
+    return numbered.filter(draw < F.lit(int(fraction * (1 << 53)))).select(*stg.columns)
 
 
 def _checked_scan(scanned: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tiffin import schema as S
 
 _ROW_INDEX_BITS = 33
+_KEY_BUCKETS = 1 << 14
 
 
 def _clock(clock: dt.datetime) -> Column:
@@ -57,33 +58,29 @@ def dense_keys(df: DataFrame, order_cols: list[str], key: str, start: Column | i
 
 
 def row_keys(df: DataFrame, key: str) -> DataFrame:
-    """A unique, rerun-stable bigint per row, without a global sort.
-
-    Rows are hash-partitioned on their whole content (so repeated keys do
-    not pile into one task) and sorted within each partition; equal rows are
-    interchangeable, so numbering is stable across reruns of the same input.
-    Partition offsets come from a per-partition count (one row per
-    partition, a proven-small broadcast).
+    """A unique bigint per row that depends on the rows alone, without a global sort.
+
+    Rows fall into a fixed number of buckets by a hash of their content, so
+    repeated keys do not pile into one task and session settings do not
+    matter.  Buckets are counted before any row is shuffled; the counts give
+    each bucket its offset (one row per bucket, a bounded broadcast).  Within
+    a bucket rows are numbered in the order of a second hash; equal rows are
+    interchangeable.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    tagged = (
-        df.repartition(n, F.xxhash64(*cols))
-        .sortWithinPartitions(*cols)
-        .withColumn("_pid", F.spark_partition_id().cast("long"))
-        .withColumn("_mid", F.monotonically_increasing_id())
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(_KEY_BUCKETS)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        bucketed.groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _ROW_INDEX_BITS)
+    order = Window.partitionBy("_bucket").orderBy(F.xxhash64(F.lit(key), *cols), *cols)
     return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(key, (F.lit(1) + F.col("_off") + local).cast("long"))
-        .drop("_pid", "_mid", "_off")
+        bucketed.withColumn("_i", F.row_number().over(order))
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(key, (F.col("_off") + F.col("_i")).cast("long"))
+        .drop("_bucket", "_i", "_off")
     )
 
 

@@ -31,7 +31,7 @@ from tiffin.operators import staging as stg_ops
 from tiffin.operators import warehouse as wh
 from tiffin.plans.warehouse_build import assert_integrity
 from tiffin.session import configure, new_run_dir
-from tiffin.sources.csv_scan import file_headers, header_records, raw_csv_scan
+from tiffin.sources.csv_scan import file_headers, raw_csv_scan
 
 STAGING_TABLE = "stg_food_delivery_orders"
 
@@ -141,9 +141,9 @@ def load_staging_date(
 
 def rejected_files(spark: SparkSession, landing_root: str, load_date: dt.date) -> DataFrame:
     """Files of a date that did not load, with the reason (the quarantine list)."""
-    headers = header_records(spark, landing_root, load_date)
+    headers = file_headers(spark, landing_root, load_date)
     required = F.array(*[F.lit(h) for h in S.FEED_HEADERS])
-    missing = headers.filter((F.size(F.array_except(required, "header")) > 0) & (F.col("data_records") > 0)).select(
+    missing = headers.filter((F.size(F.array_except(required, "header")) > 0) & (F.col("sample_row_count") > 0)).select(
         "path", F.lit("missing required headers").alias("reason")
     )
     scanned = raw_csv_scan(spark, landing_root, load_date)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,25 +107,37 @@ def land_uploads(uploads: DataFrame, root: str) -> DataFrame:
     )
 
 
-def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file: path relative to ``root``, load date and size.
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """uri and size of every file below ``folder``, empty ones included.
 
-    Lists files through the binary-file source without reading their
-    content; fails when the landing folder does not exist.
+    Spark's file sources leave out empty files.  Here the driver lists only
+    the entries of ``folder`` itself (one per load date), and tasks list what
+    lies below them.  Fails when the folder does not exist.
     """
-    folder = landing_folder(root)
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "length")
-    )
+    filesystem, base = _fs(folder)
+    entries = [folder + entry.path[len(base) :] for entry in filesystem.get_file_info(FileSelector(base))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for uri in batch["uri"]:
+                fs, path = _fs(uri)
+                info = fs.get_file_info(path)
+                inside = [info] if info.is_file else fs.get_file_info(FileSelector(path, recursive=True))
+                found += [(uri + x.path[len(path) :], x.size) for x in inside if x.is_file and not x.base_name.startswith((".", "_"))]
+            yield pd.DataFrame(found, columns=["uri", "size_bytes"])
+
+    spread = spark.createDataFrame([(entry,) for entry in entries], "uri string").repartition("uri")
+    return spread.mapInPandas(run, "uri string, size_bytes bigint")
+
+
+def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file: path relative to ``root``, load date and size; no content is read."""
     marker = "/" + S.LANDING_PREFIX + "/"
-    rel = F.concat(F.lit(S.LANDING_PREFIX + "/"), F.substring_index(F.col("path"), marker, -1))
-    return files.select(
-        rel.alias("path"),
-        F.to_date(F.regexp_extract("path", r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("load_date"),
-        F.col("length").alias("size_bytes"),
+    return listed_files(spark, landing_folder(root)).select(
+        F.concat(F.lit(S.LANDING_PREFIX + "/"), F.substring_index("uri", marker, -1)).alias("path"),
+        F.to_date(F.regexp_extract("uri", r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("load_date"),
+        "size_bytes",
     )
 
 
