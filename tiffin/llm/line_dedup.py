@@ -11,13 +11,12 @@ be the start of a longer repeat and drops out, so rounds shrink quickly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiffin.llm.columns import identity, let
-from tiffin.session import checkpoint_root
+from tiffin.session import new_run_dir
 
 #: A repeated run with fewer words stays: such lines repeat by chance.
 MIN_WORDS = 5
@@ -25,7 +24,12 @@ MIN_WORDS = 5
 RUNS = "array<struct<start: int, stop: int>>"
 
 
-def _ranked(blocks: DataFrame) -> DataFrame:
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _ranked(blocks: DataFrame, folder: str) -> DataFrame:
     """Rank the repeated blocks by (a, b): doc, at, rank, and whether each is a later copy."""
     groups = (
         blocks.groupBy("a", "b")
@@ -33,14 +37,9 @@ def _ranked(blocks: DataFrame) -> DataFrame:
         .where("n > 1")
         .orderBy("a", "b")
         .select("a", "b", "first", F.monotonically_increasing_id().alias("rank"))  # follows the sorted order
-        .checkpoint()
-    )
-    return (
-        blocks.join(groups, ["a", "b"])
-        .select("doc", "at", "rank", (F.struct("doc", "at") != F.col("first")).alias("later"))
-        .distinct()
-        .checkpoint()
     )
+    later = F.struct("doc", "at") != F.col("first")
+    return blocks.join(_stored(groups, folder), ["a", "b"]).select("doc", "at", "rank", later.alias("later"))
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -49,23 +48,30 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     ``documents`` has the columns doc (orderable; earlier documents are
     smaller) and lines.  Overlapping repeats are one run.
     """
+    spark = documents.sparkSession
+    folder = new_run_dir(spark, "line-runs")
     lines = documents.select("doc", F.posexplode("lines").alias("at", "line"))
     line = F.trim("line")
     blocks = lines.select("doc", "at", F.xxhash64(line).alias("a"), F.xxhash64(F.lit("line"), line).alias("b"))
-    size, copies = 1, []
+    size = 1
     while True:
-        ranked = _ranked(blocks)
-        copies.append(ranked.where("later").select("doc", "at", (F.col("at") + size).alias("stop")))
+        ranked = _ranked(blocks, f"{folder}/groups/{size}")
+        if size == 1:
+            ranked = ranked.distinct()  # rows that repeat a document
+        # The folder's name gives all later reads the column size.
+        ranked.write.parquet(f"{folder}/ranked/size={size}")
+        every = spark.read.schema(StructType([*ranked.schema.fields, StructField("size", IntegerType())])).parquet(f"{folder}/ranked")
+        ranked = every.where(F.col("size") == size)
         if ranked.isEmpty():
             break
-        half = ranked.select("doc", (F.col("at") - size).alias("at"), F.col("rank").alias("b"))
+        half = ranked.select("doc", (F.col("at") - F.col("size")).alias("at"), F.col("rank").alias("b"))
         blocks = ranked.select("doc", "at", F.col("rank").alias("a")).join(half, ["doc", "at"])
         size *= 2
+    copies = every.where("later").select("doc", "at", (F.col("at") + F.col("size")).alias("stop"))
     order = Window.partitionBy("doc").orderBy("at", "stop")
     before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reduce(DataFrame.unionByName, copies)
-        .groupBy("doc", "at")
+        copies.groupBy("doc", "at")
         .agg(F.max("stop").alias("stop"))
         .withColumn("opens", F.coalesce(F.col("at") >= before, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("opens").over(order))
@@ -98,7 +104,6 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     removed becomes empty.  A null doc_id comes before all others.  Rows that
     repeat both doc_id and text are one document and all keep its result.
     """
-    checkpoint_root(documents.sparkSession)
     doc = identity()
     lines = F.split("text", "\n")
     runs = (
