@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import sum_where
+from tiffin.operators import feed
 
 
 def _missing(c: str) -> Column:
@@ -95,3 +96,38 @@ def check_summary(stg: DataFrame) -> DataFrame:
         .unionByName(counted(stg.select("order_status").distinct(), "status_values"))
         .unionByName(counted(stg.select("delivery").distinct(), "delivery_values"))
     )
+
+
+def load_report(feed_files: DataFrame, order_feed: DataFrame, stg: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of every landed file: loaded or rejected, why, and how many rows arrived.
+
+    A file is rejected if required headers are missing or any of its cells
+    can't be loaded.  All counts are aggregated per file before they are
+    joined.
+    """
+    landing = feed.current_landing(feed_files).select("feed_file_id", "path", F.col("landed_date").alias("load_date"))
+    headers = feed.header_validation(feed_files, order_feed).select("feed_file_id", "data_lines", "missing_headers", "accepted")
+    cells = feed.feed_parse_errors(order_feed, feed_files).groupBy("feed_file_id").agg(F.count(F.lit(1)).alias("bad_cells"))
+
+    def arrived(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col("source_file_name").alias("path"), "load_date").agg(F.count(F.lit(1)).alias(name))
+
+    def count(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name)
+
+    return (
+        landing.join(headers, "feed_file_id")
+        .join(cells, "feed_file_id", "left")
+        .join(arrived(stg, "staged_rows"), ["path", "load_date"], "left")
+        .join(arrived(fact, "fact_rows"), ["path", "load_date"], "left")
+        .select(
+            "path",
+            "load_date",
+            "data_lines",
+            F.when(F.col("accepted") & F.col("bad_cells").isNull(), "loaded").otherwise("rejected").alias("status"),
+            "missing_headers",
+            count("bad_cells"),
+            count("staged_rows"),
+            count("fact_rows"),
+        )
+    )

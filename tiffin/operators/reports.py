@@ -7,7 +7,7 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_where, money_sum, percent, truncated_avg
@@ -82,23 +82,29 @@ def order_ready_accuracy(fact: DataFrame, dim_r: DataFrame) -> DataFrame:
 ITEM_PATTERN = r"(?s)^([0-9]+) x (.*)$"
 
 
-def dish_popularity(fact: DataFrame) -> DataFrame:
-    """Ordered quantity and order count per dish, from the items text.
+def _basket() -> Column:
+    """The entries of the items text as dish and quantity q.
 
-    The items text is split on ', ' and each entry read as
-    '<quantity> x <name>'; other entries are ignored.  A dish named twice in
-    one basket is merged within the row and counts that order once, so only
-    the aggregate per dish is shuffled.
+    The text is split on ', ' and each entry read as '<quantity> x <name>';
+    other entries are ignored.
     """
     entry = F.filter(F.split("items_in_order", ", "), lambda e: F.regexp_extract(e, ITEM_PATTERN, 1) != "")
-    parsed = F.transform(
+    return F.transform(
         entry,
         lambda e: F.struct(
             F.regexp_replace(F.regexp_extract(e, ITEM_PATTERN, 2), r"(?U)^\s+|\s+$", "").alias("dish"),
             F.regexp_extract(e, ITEM_PATTERN, 1).cast("decimal(38,0)").alias("q"),
         ),
     )
-    baskets = fact.select(parsed.alias("basket"))
+
+
+def dish_popularity(fact: DataFrame) -> DataFrame:
+    """Ordered quantity and order count per dish, from the items text.
+
+    A dish named twice in one basket is merged within the row and counts that
+    order once, so only the aggregate per dish is shuffled.
+    """
+    baskets = fact.select(_basket().alias("basket"))
     entries = baskets.select(F.posexplode("basket").alias("i", "e"), F.col("basket.dish").alias("dishes"))
     first = F.col("i") + 1 == F.array_position("dishes", F.col("e.dish"))
     return entries.groupBy(F.col("e.dish").alias("dish")).agg(
@@ -106,6 +112,84 @@ def dish_popularity(fact: DataFrame) -> DataFrame:
     )
 
 
+def dishes_ordered_together(fact: DataFrame) -> DataFrame:
+    """Pairs of dishes that occur in one order, and how strongly they go together.
+
+    Lift is how many times more often the two are ordered together than if
+    they were independent.  Orders with the same dishes are counted first, so
+    each different basket is paired up once, however often it is ordered.
+    """
+    dishes = F.array_sort(F.array_distinct(F.transform(_basket(), lambda e: e["dish"])))
+    baskets = fact.select(dishes.alias("dishes")).filter(F.size("dishes") > 0).groupBy("dishes").agg(F.count(F.lit(1)).alias("n"))
+    orders = baskets.select(F.explode("dishes").alias("dish"), "n").groupBy("dish").agg(F.sum("n").alias("orders"))
+    later = F.slice("dishes", F.col("i") + 2, F.size("dishes"))
+    pairs = (
+        baskets.select(F.posexplode("dishes").alias("i", "dish_a"), "dishes", "n")
+        .select("dish_a", F.explode(later).alias("dish_b"), "n")
+        .groupBy("dish_a", "dish_b")
+        .agg(F.sum("n").alias("order_count"))
+    )
+    both = F.col("order_count").cast("double")
+    return (
+        pairs.join(orders.select(F.col("dish").alias("dish_a"), F.col("orders").alias("a")), "dish_a")
+        .join(orders.select(F.col("dish").alias("dish_b"), F.col("orders").alias("b")), "dish_b")
+        .select(
+            "dish_a",
+            "dish_b",
+            "order_count",
+            (both / F.col("a")).alias("share_of_a"),
+            (both / F.col("b")).alias("share_of_b"),
+            (both * baskets.agg(F.sum("n")).scalar() / (F.col("a").cast("double") * F.col("b"))).alias("lift"),
+        )
+    )
+
+
+def kitchen_load_peaks(fact: DataFrame, dim_r: DataFrame) -> DataFrame:
+    """The most orders that a restaurant had in preparation at once, per day, and when first.
+
+    An order is in preparation from its placement until its preparation time
+    has passed; the load is looked at whenever an order is placed.  Orders
+    that landed twice count once.  Starts and ends are summed by moment, and
+    each day is counted on its own from the load carried into it, so a busy
+    restaurant's history isn't one task.
+    """
+    orders = (
+        fact.filter(F.col("order_placed_at").isNotNull() & (F.col("kpt_duration_minutes") > 0))
+        .select("restaurant_key", "order_id", "order_placed_at", "kpt_duration_minutes")
+        .distinct()
+    )
+    seconds = (F.col("kpt_duration_minutes") * 60).cast("decimal(18,6)")
+    ready = F.col("order_placed_at") + F.make_dt_interval(secs=seconds)
+    change = F.explode(
+        F.array(
+            F.struct(F.col("order_placed_at").alias("at"), F.lit(1).alias("step")),
+            F.struct(ready.alias("at"), F.lit(-1).alias("step")),
+        )
+    )
+    moments = (
+        orders.select("restaurant_key", change.alias("c"))
+        .groupBy("restaurant_key", F.col("c.at").alias("at"))
+        .agg(F.sum("c.step").alias("step"), F.max("c.step").alias("kind"))
+        .withColumn("order_date", F.to_date("at"))
+    )
+    earlier = Window.partitionBy("restaurant_key").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        moments.groupBy("restaurant_key", "order_date")
+        .agg(F.sum("step").alias("net"))
+        .select("restaurant_key", "order_date", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried"))
+    )
+    today = Window.partitionBy("restaurant_key", "order_date").orderBy("at")
+    return (
+        moments.withColumn("load", F.sum("step").over(today))
+        .filter("kind = 1")
+        .groupBy("restaurant_key", "order_date")
+        .agg(F.max("load").alias("load"), F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at"))
+        .join(carried, ["restaurant_key", "order_date"])
+        .join(dim_r.select("restaurant_key", "restaurant_id"), "restaurant_key")
+        .select("restaurant_id", "order_date", (F.col("load") + F.col("carried")).alias("peak_orders"), "peak_at")
+    )
+
+
 def weekday_hour_demand(fact: DataFrame) -> DataFrame:
     """Orders and revenue by ISO weekday (1 = Monday) and hour of day."""
     weekday = ((F.dayofweek("order_date") + F.lit(5)) % 7 + 1).cast("int")

@@ -100,6 +100,33 @@ def dim_restaurant(stg: DataFrame, clock: dt.datetime) -> DataFrame:
     return keyed.select("restaurant_key", "restaurant_id", "restaurant_name", "subzone", "city", _clock(clock).alias("created_at"))
 
 
+def restaurant_history(stg: DataFrame) -> DataFrame:
+    """The periods in which a restaurant kept its name, subzone and city.
+
+    The details of a load date are chosen as in the dimension.  A period lasts
+    until the next one begins; dates without rows don't end it.
+    """
+    details = ["restaurant_name", "subzone", "city"]
+    daily = (
+        stg.filter(F.col("restaurant_id").isNotNull())
+        .groupBy("restaurant_id", "load_date")
+        .agg(*[F.max(c).alias(c) for c in details])
+        .withColumn("details", F.struct(*details))
+    )
+    dates = Window.partitionBy("restaurant_id").orderBy("load_date")
+    return (
+        daily.withColumn("same", F.col("details").eqNullSafe(F.lag("details").over(dates)))
+        .filter("not same")
+        .select(
+            "restaurant_id",
+            F.row_number().over(dates).alias("version"),
+            *details,
+            F.col("load_date").alias("valid_from"),
+            F.lead("load_date").over(dates).alias("valid_to"),
+        )
+    )
+
+
 def dim_customer(stg: DataFrame, clock: dt.datetime) -> DataFrame:
     """One row per distinct non-NULL customer id, ``''`` included."""
     ids = stg.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()

@@ -125,6 +125,11 @@ def cancellation_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cancellation_reason_summary(build(spark, folder).staging)
 
 
+def staging_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    built = build(spark, folder)
+    return quality.load_report(tables.feed_files(spark, folder), _feed(spark, folder), built.staging, built.fact)
+
+
 # Warehouse -----------------------------------------------------------------
 
 
@@ -132,6 +137,10 @@ def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder).dim_restaurant
 
 
+def dim_restaurant_history(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.restaurant_history(build(spark, folder).staging)
+
+
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder).dim_customer
 
@@ -220,6 +229,15 @@ def dish_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dish_popularity(build(spark, folder).fact)
 
 
+def dishes_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dishes_ordered_together(build(spark, folder).fact)
+
+
+def kitchen_load_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    built = build(spark, folder)
+    return reports.kitchen_load_peaks(built.fact, built.dim_restaurant)
+
+
 def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_hour_demand(build(spark, folder).fact)
 
