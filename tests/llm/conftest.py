@@ -23,7 +23,7 @@ def odd_rows() -> list[tuple]:
     """Invented texts: copies, edited copies, shared passages, null, empty, tiny and long ones, and repeated rows."""
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)] + ["Ünï", "日本", "A", "b."]
-    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
     shared = text(30)
     rows = [(i, text(rng.randint(1, 120))) for i in range(40)]
     rows += [(100 + i, rows[i][1]) for i in range(5)]

@@ -89,7 +89,7 @@ def test_index_finds_what_links_all_near_fingerprints():
 def test_minhash_estimates_similarity(documents, odd_rows):
     rows = sorted({(key(r), r[1]) for r in odd_rows if r[0] not in (None, 200)})
     found = {r.doc_id: r for r in minhash.fingerprints(documents(rows)).collect()}
-    runs = lambda t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))}
+    runs = lambda t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))}
     errors = []
     for (doc_id, text), (_, after) in zip(rows, [*rows[1:], rows[0]], strict=True):
         n = len(text) // 4
@@ -109,7 +109,7 @@ def test_minhash_takes_null_and_repeated_rows(documents, odd_rows):
 
 def test_benchmark_overlap(documents, odd_rows, spark):
     items = [(1, odd_rows[47][1]), (2, odd_rows[5][1]), (3, "W7 w8,w9"), (4, None), (5, "!"), (10, odd_rows[47][1]), (None, "one")]
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = [(i, tuple(w[k : k + 10])) for i, t in items for w in [words(t)] if w for k in range(max(1, len(w) - 9))]
     rows = [*odd_rows, (300, "x W7 W8 w9 w8")]
     expected = []

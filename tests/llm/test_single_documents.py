@@ -92,7 +92,7 @@ def test_token_counts_come_from_the_cache(documents, odd_rows, tmp_path):
     file, cache = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "cache")
     rows = [*odd_rows, (400, "It's <|endoftext|> a<|endoftext|>b é \x1c x y 12!?"), (401, "ＡΣ ς\x85İ")]
     tokenizer = Tokenizer.from_file(file)
-    count = lambda t: len(tokenizer.encode(t or "", add_special_tokens=False).ids)
+    count = lambda t: len(tokenizer.encode(t or "", add_special_tokens=False).ids)
     found = token_counts.token_counts(documents(rows), file, cache).collect()
     expected = [(r[0], len((r[1] or "").encode()), count(r[1])) for r in rows]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
@@ -106,7 +106,7 @@ def test_token_counts_come_from_the_cache(documents, odd_rows, tmp_path):
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     parts = {"xa": ["ka", "lo", "mi", "tre"], "xb": ["ßo", "un", "lo", "sche"], "xc": ["да", "не", "то"]}  # invented languages
-    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
     rows = [(i, text(lang, rng.randint(3, 40)), lang) for i, lang in enumerate(rng.choices(list(parts), k=300))]
     schema = "doc_id bigint, text string, lang string"
     models = language.train(spark.createDataFrame([*rows, (1, None, "xa"), (2, "abc", None)], schema))

@@ -107,7 +107,7 @@ class Models:
             known.append(np.log(full.ravel()[keys]))
             rest.append(np.log(left))
             shorter.append(np.log(_smoothed(continued, ORDER - 1)[0].ravel()))
-        stack = lambda x: np.array(x, np.float32).reshape(len(languages), -1)
+        stack = lambda x: np.array(x, np.float32).reshape(len(languages), -1)
         return cls(languages, keys, stack(known), stack(rest), stack(shorter))
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

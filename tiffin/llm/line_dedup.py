@@ -111,7 +111,7 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .groupBy("doc")
         .agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("runs"))
     )
-    long_enough = lambda line: lambda run: (
+    long_enough = lambda line: lambda run: (
         F.regexp_count(F.array_join(F.slice(line, run["start"] + 1, run["stop"] - run["start"]), "\n"), F.lit(r"\S+"))
         >= min_words
     )
