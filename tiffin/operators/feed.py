@@ -204,52 +204,6 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
     return cells.unionByName(paths)
 
 
-def file_status(feed_files: DataFrame, order_feed: DataFrame) -> DataFrame:
-    """(feed_file_id, accepted, reason) for every upload.
-
-    A file loads only when its header names every required column (or it
-    has no data lines) and none of its cells fails; a path over the length
-    limit fails every line of the file.  Line counts and the error flag come
-    from one aggregate over the parsed lines, combined map-side.
-    """
-    req = required_headers()
-    parsed = parsed_lines(order_feed.select("feed_file_id", *P.PARSED_COLUMNS, *S.LENGTH_LIMITS))
-    per_file = parsed.groupBy("feed_file_id").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.max(line_error_flag(parsed)).alias("has_bad_cell")
-    )
-    meta = feed_files.select(
-        "feed_file_id",
-        (F.size(F.array_except(req, F.col("header"))) == 0).alias("header_complete"),
-        (P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).alias("long_path"),
-    )
-    joined = meta.join(per_file, "feed_file_id", "left")
-    lines = F.coalesce(F.col("data_lines"), F.lit(0))
-    header_ok = F.col("header_complete") | (lines == 0)
-    bad_cells = F.coalesce(F.col("has_bad_cell"), F.lit(False))
-    bad_path = F.col("long_path") & (lines > 0)
-    return joined.select(
-        "feed_file_id",
-        (header_ok & ~bad_cells & ~bad_path).alias("accepted"),
-        F.when(~header_ok, F.lit("missing required headers"))
-        .when(bad_cells, F.lit("unparseable or over-long cells"))
-        .when(bad_path, F.lit("path too long"))
-        .alias("reason"),
-    )
-
-
-def typed_lines(order_feed: DataFrame) -> DataFrame:
-    """Feed lines with every cell cleaned to its staging type (bad cells NULL)."""
-    parsed = parsed_lines(order_feed)
-    cols: list[Column] = []
-    for c in S.FEED_COLUMNS:
-        if c.rule == "optional":
-            cols.append(P.blank_to_null(F.col(c.name)).alias(c.name))
-        else:
-            cols.append(F.col(c.name))
-    rest = [c for c in order_feed.columns if c not in S.FEED_NAMES]
-    return parsed.select(*rest, *cols)
-
-
 def exact_duplicate_feed_lines(order_feed: DataFrame) -> DataFrame:
     """Groups of two or more identical lines within one feed file.
 

@@ -163,41 +163,26 @@ def sample_for_audit(stg: DataFrame, fraction: float = 0.01, seed: int = 7) -> D
     return numbered.filter(draw < F.lit(int(fraction * (1 << 53)))).select(*stg.columns)
 
 
-def _checked_scan(scanned: DataFrame) -> DataFrame:
-    """Scanned CSV lines (path, line_no, 29 text cells) parsed, with a per-line error flag."""
+def checked_scan(scanned: DataFrame, stage_dir: str) -> DataFrame:
+    """Scanned CSV lines (path, 29 text cells) parsed, with a flag for lines that fail.
+
+    They are written to ``stage_dir`` and read back, so that the CSV is read
+    and parsed a single time.
+    """
     parsed = feed.parsed_lines(scanned)
     long_path = F.char_length(F.col("path")) > F.lit(S.SOURCE_FILE_MAX_LEN)
-    return parsed.withColumn("_bad", feed.line_error_flag(parsed) | long_path)
+    parsed.withColumn("_bad", feed.line_error_flag(parsed) | long_path).write.parquet(stage_dir)
+    return scanned.sparkSession.read.parquet(stage_dir)
 
 
-def failing_files(scanned: DataFrame) -> DataFrame:
-    """Paths of scanned files with at least one failing cell."""
-    return (
-        _checked_scan(scanned)
-        .groupBy("path")
-        .agg(F.max("_bad").alias("_file_bad"))
-        .filter("_file_bad")
-        .select("path")
-    )
+def failing_files(checked: DataFrame) -> DataFrame:
+    """Paths of checked files with failing lines, and the number of these (bad_lines)."""
+    return checked.filter("_bad").groupBy("path").agg(F.count(F.lit(1)).alias("bad_lines"))
 
 
-def rows_from_scan(
-    scanned: DataFrame, load_date: dt.date, clock: dt.datetime, stage_dir: str | None = None
-) -> DataFrame:
-    """Staging rows of scanned CSV lines whose whole file parses.
-
-    The per-file failure flag is an aggregate combined map-side; the lines
-    of failing files are then dropped with an anti join on the (small)
-    list of failing paths.  Given ``stage_dir``, the parsed lines are
-    written there once, so the CSV is read and parsed a single time.
-    """
-    checked = _checked_scan(scanned)
-    if stage_dir is not None:
-        checked.write.mode("errorifexists").parquet(stage_dir)
-        checked = checked.sparkSession.read.parquet(stage_dir)
-    bad = checked.groupBy("path").agg(F.max("_bad").alias("_file_bad")).filter("_file_bad").select("path")
-    good = checked.join(F.broadcast(bad), "path", "left_anti")
-    typed = good.select(
+def rows_from_scan(checked: DataFrame, bad: DataFrame, load_date: dt.date, clock: dt.datetime) -> DataFrame:
+    """Staging rows of checked lines, without the files of ``bad``."""
+    typed = checked.join(bad, "path", "left_anti").select(
         *[
             (F.nullif(F.col(c.name), F.lit("")) if c.rule == "optional" else F.col(c.name)).alias(c.name)
             for c in S.FEED_COLUMNS

@@ -188,37 +188,41 @@ def integrity_check(fact: DataFrame, dim_r: DataFrame, dim_c: DataFrame) -> Data
     """Ten constraint rows with the number of rows breaking each.
 
     Primary keys count rows whose key is NULL or shared; not-null checks
-    count NULLs; foreign keys count fact rows without a dimension row
-    (left-anti joins).
+    count NULLs, all of a table in one pass; foreign keys count fact rows
+    without a dimension row, after counting the fact by key.
     """
-    def pk(df: DataFrame, key: str) -> DataFrame:
+    def pk(df: DataFrame, table: str, key: str) -> DataFrame:
         shared = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col(key).isNull() | (F.col("n") > 1))
-        return shared.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
-
-    def nulls(df: DataFrame, col: str) -> DataFrame:
-        return df.agg(F.count_if(F.col(col).isNull()).cast("long").alias("violations"))
-
-    def fk(key: str, dim: DataFrame) -> DataFrame:
-        orphans = fact.select(key).join(dim.select(key), key, "left_anti")
-        return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-
-    parts = [
-        ("pk_dim_restaurant", pk(dim_r, "restaurant_key")),
-        ("pk_dim_customer", pk(dim_c, "customer_key")),
-        ("pk_fact_orders", pk(fact, "order_key")),
-        ("nn_dim_restaurant_restaurant_id", nulls(dim_r, "restaurant_id")),
-        ("nn_dim_customer_customer_id", nulls(dim_c, "customer_id")),
-        ("nn_fact_orders_order_id", nulls(fact, "order_id")),
-        ("nn_fact_orders_restaurant_key", nulls(fact, "restaurant_key")),
-        ("nn_fact_orders_customer_key", nulls(fact, "customer_key")),
-        ("fk_fact_orders_restaurant", fk("restaurant_key", dim_r)),
-        ("fk_fact_orders_customer", fk("customer_key", dim_c)),
-    ]
-    out = None
-    for name, df in parts:
-        row = df.select(F.lit(name).alias("constraint_name"), "violations")
-        out = row if out is None else out.unionByName(row)
-    return out
+        return total(shared, f"pk_{table}")
+
+    def total(counts: DataFrame, name: str) -> DataFrame:
+        violations = F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")
+        return counts.agg(violations).select(F.lit(name).alias("constraint_name"), "violations")
+
+    def nulls(df: DataFrame, table: str, *columns: str) -> DataFrame:
+        counts = [
+            F.struct(
+                F.lit(f"nn_{table}_{name}").alias("constraint_name"),
+                F.count_if(F.col(name).isNull()).cast("long").alias("violations"),
+            )
+            for name in columns
+        ]
+        return df.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+
+    def fk(key: str, dim: DataFrame, name: str) -> DataFrame:
+        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return total(used.join(dim.select(key), key, "left_anti"), f"fk_fact_orders_{name}")
+
+    return (
+        pk(dim_r, "dim_restaurant", "restaurant_key")
+        .unionByName(pk(dim_c, "dim_customer", "customer_key"))
+        .unionByName(pk(fact, "fact_orders", "order_key"))
+        .unionByName(nulls(dim_r, "dim_restaurant", "restaurant_id"))
+        .unionByName(nulls(dim_c, "dim_customer", "customer_id"))
+        .unionByName(nulls(fact, "fact_orders", "order_id", "restaurant_key", "customer_key"))
+        .unionByName(fk("restaurant_key", dim_r, "restaurant"))
+        .unionByName(fk("customer_key", dim_c, "customer"))
+    )
 
 
 def _next_key(prior: DataFrame, key: str) -> int:

@@ -5,15 +5,19 @@ Tables live in the session catalog:
 
 * ``<staging_db>.stg_food_delivery_orders``  Parquet, partitioned by
   ``load_date``; a load replaces exactly one date's partition
+* ``<staging_db>.rejected_files``  the files that a date's load left out, with
+  the reason, partitioned in the same way
 * ``<warehouse_db>.dim_restaurant`` / ``dim_customer`` / ``fact_orders``
-  views over the Parquet files of the latest published refresh
+  views of the latest published refresh; the view ``published`` names it, so
+  replacing that one view switches all three
 * ``<mart_db>.daily_orders`` / ``hourly_demand`` / ``restaurant_performance``
   / ``delivery_sla``  views that recompute from the warehouse on every read
 
 Writes go to folders under a location the caller names (on a cluster, a
-shared filesystem).  Loads use dynamic partition overwrite, which commits a
-date's new files only when the write succeeds, so a failed load leaves the
-old partition readable.
+shared filesystem).  A load writes a date's rows to a new folder and then
+points the partition at it, so readers see the old rows or the new ones, and a
+load that fails or stops leaves the old ones.  Replaced files stay where they
+are, for readers that still use them.
 """
 
 from __future__ import annotations
@@ -34,92 +38,77 @@ from tiffin.session import configure, new_run_dir
 from tiffin.sources.csv_scan import file_headers, raw_csv_scan
 
 STAGING_TABLE = "stg_food_delivery_orders"
+REJECTED_TABLE = "rejected_files"
 
+#: Columns of the warehouse views; their tables are partitioned by refresh, and the fact by load date too.
+WAREHOUSE_SCHEMAS = {
+    "dim_restaurant": S.DIM_RESTAURANT_SCHEMA,
+    "dim_customer": S.DIM_CUSTOMER_SCHEMA,
+    "fact_orders": S.FACT_SCHEMA,
+}
 
-def _ddl_columns() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.STAGING_SCHEMA.fields)
 
-
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def _ddl_columns(schema: T.StructType = S.STAGING_SCHEMA) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def create_staging_table(spark: SparkSession, location: str, staging_db: str = "staging") -> DataFrame:
     """Create the staging namespace and table if absent; widen legacy columns.
 
     An existing table whose ``items_in_order`` is an integer (an older
-    layout) is copied, with the column as text, to a new folder under
-    ``location``; the old table is kept under a ``_pre_widen`` name and the
-    staging name points at the copy.  Running again changes nothing.
-    Returns the table's rows.
+    layout) is copied, with the column as text, to a new table under
+    ``location``.  Once that is complete, the old table gets a
+    ``_pre_widen`` name and the copy takes the staging name.  A run that
+    stopped between these two steps is finished by the next one.  Running
+    again changes nothing.  Returns the table's rows.
     """
     configure(spark)
     table = f"{staging_db}.{STAGING_TABLE}"
+    widened = f"{table}_widened"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging_db}")
-    if not _table_exists(spark, table):
-        spark.sql(
-            f"CREATE TABLE {table} ({_ddl_columns()}) USING parquet PARTITIONED BY (load_date) "
-            f"LOCATION '{location.rstrip('/')}/{STAGING_TABLE}-{uuid.uuid4().hex[:8]}'"
-        )
-        return spark.table(table).select(*S.STAGING_COLUMNS)
-    current = spark.table(table)
-    types = dict((f.name, f.dataType) for f in current.schema.fields)
-    items = types.get("items_in_order")
+    if not spark.catalog.tableExists(table):
+        if spark.catalog.tableExists(widened):
+            spark.sql(f"ALTER TABLE {widened} RENAME TO {table}")
+        else:
+            _create_staging(spark, table, location)
+    items = spark.table(table).schema["items_in_order"].dataType
     if isinstance(items, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        target = f"{location.rstrip('/')}/{STAGING_TABLE}-{uuid.uuid4().hex[:8]}"
-        widened = stg_ops.conform_to_staging(current)
-        widened.hint("rebalance", "load_date").write.mode("errorifexists").partitionBy("load_date").parquet(target)
-        kept = f"{table}_pre_widen_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"ALTER TABLE {table} RENAME TO {kept}")
-        spark.sql(
-            f"CREATE TABLE {table} ({_ddl_columns()}) USING parquet PARTITIONED BY (load_date) LOCATION '{target}'"
-        )
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.sql(f"DROP TABLE IF EXISTS {widened}")  # of a run that stopped; its files stay
+        _create_staging(spark, widened, location)
+        rows = stg_ops.conform_to_staging(spark.table(table)).hint("rebalance", "load_date")
+        rows.select(*spark.table(widened).columns).write.insertInto(widened)
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_pre_widen_{uuid.uuid4().hex[:8]}")
+        spark.sql(f"ALTER TABLE {widened} RENAME TO {table}")
     return spark.table(table).select(*S.STAGING_COLUMNS)
 
 
-def rows_for_date(
-    spark: SparkSession, landing_root: str, load_date: dt.date, clock: dt.datetime, headers: list | None = None
-) -> DataFrame:
-    """Staging rows of one date's landed files that pass their checks.
-
-    The parsed lines are staged once in a new folder under the shared
-    checkpoint location, so each file is read and parsed a single time.
-    """
-    scanned = raw_csv_scan(spark, landing_root, load_date, headers)
-    stage = new_run_dir(spark, f"parsed-{load_date.isoformat()}")
-    return stg_ops.rows_from_scan(scanned, load_date, clock, f"{stage}/lines")
+def _create_staging(spark: SparkSession, table: str, location: str) -> None:
+    spark.sql(
+        f"CREATE TABLE {table} ({_ddl_columns()}) USING parquet PARTITIONED BY (load_date) "
+        f"LOCATION '{location.rstrip('/')}/{STAGING_TABLE}-{uuid.uuid4().hex[:8]}'"
+    )
 
 
-def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date, staging_db: str = "staging") -> int:
-    """Make ``load_date``'s partition hold exactly ``rows``; returns the row count.
+def replace_partition(spark: SparkSession, rows: DataFrame, load_date: dt.date, table: str) -> int:
+    """Make ``load_date``'s partition of ``table`` hold exactly ``rows``; returns the row count.
 
-    Rows go through a dynamic partition overwrite (only dates written are
-    replaced, at commit); the row count is observed during that write.
-    When nothing was written, the date is cleared with a static overwrite
-    of that one partition.
+    The rows are written to a new folder beside the table's own, and counted
+    during that write; the partition is then pointed at this folder.
     """
     configure(spark)
-    table = f"{staging_db}.{STAGING_TABLE}"
-    if spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
-        raise RuntimeError("dynamic partition overwrite must be set on the session")
-    ordered = rows.filter(F.col("load_date") == F.lit(load_date)).select(*S.STAGING_COLUMNS)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    home = described.filter("col_name = 'Location'").first()["data_type"].rstrip("/")
+    folder = f"{home}-loads/{load_date.isoformat()}-{uuid.uuid4().hex[:8]}"
     written = Observation(f"loaded_{uuid.uuid4().hex[:8]}")
-    counted = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
-    # insertInto binds by position, and a partitioned table lists its
-    # partition column last.
-    counted.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    loaded = written.get["rows"]
-    if loaded == 0:
-        fields = [f for f in S.STAGING_SCHEMA.fields if f.name != "load_date"]
-        empty = f"empty_{uuid.uuid4().hex[:8]}"
-        spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(empty)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (load_date = DATE '{load_date.isoformat()}') "
-            f"SELECT * FROM {empty}"
-        )
-        spark.catalog.dropTempView(empty)
-    return loaded
+    columns = [name for name in spark.table(table).columns if name != "load_date"]
+    rows.select(*columns).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    partition = f"PARTITION (load_date = DATE '{load_date.isoformat()}')"
+    if spark.sql(f"SHOW PARTITIONS {table} {partition}").isEmpty():
+        spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return written.get["rows"]
 
 
 def load_staging_date(
@@ -132,28 +121,36 @@ def load_staging_date(
 ) -> int:
     """Parse one date's landed files into staging; returns the loaded row count.
 
-    Files that fail their checks are left out (``rejected_files`` lists
-    them with the reason).
+    Files that fail their checks are left out and listed with the reason in
+    the table ``rejected_files``.  Each file is parsed a single time: its
+    parsed lines are written to a new folder under the shared checkpoint
+    location, which the check and the load both read.
     """
-    rows = rows_for_date(spark, landing_root, load_date, clock, headers)
-    return replace_partition(spark, rows, load_date, staging_db)
-
-
-def rejected_files(spark: SparkSession, landing_root: str, load_date: dt.date) -> DataFrame:
-    """Files of a date that did not load, with the reason (the quarantine list)."""
-    headers = file_headers(spark, landing_root, load_date)
-    required = F.array(*[F.lit(h) for h in S.FEED_HEADERS])
-    missing = headers.filter((F.size(F.array_except(required, "header")) > 0) & (F.col("sample_row_count") > 0)).select(
-        "path", F.lit("missing required headers").alias("reason")
+    configure(spark)
+    if headers is None:
+        headers = file_headers(spark, landing_root, load_date).collect()
+    headers = [h for h in headers if h["load_date"] == load_date]
+    stage = new_run_dir(spark, f"parsed-{load_date.isoformat()}")
+    checked = stg_ops.checked_scan(raw_csv_scan(spark, landing_root, load_date, headers), f"{stage}/lines")
+    bad = stg_ops.failing_files(checked)
+    rejected = f"{staging_db}.{REJECTED_TABLE}"
+    home = spark.sql(f"DESCRIBE TABLE EXTENDED {staging_db}.{STAGING_TABLE}").filter("col_name = 'Location'").first()["data_type"]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {rejected} (path STRING, reason STRING, rejected_at TIMESTAMP_NTZ, load_date DATE) "
+        f"USING parquet PARTITIONED BY (load_date) LOCATION '{home.rstrip('/')}-rejected'"
     )
-    scanned = raw_csv_scan(spark, landing_root, load_date)
-    bad = stg_ops.failing_files(scanned).select("path", F.lit("unparseable or over-long cells").alias("reason"))
-    return missing.unionByName(bad)
-
-
-def landed_dates(spark: SparkSession, landing_root: str) -> list[dt.date]:
-    """Load dates present in the landing (one small row per date)."""
-    return sorted(r.load_date for r in file_headers(spark, landing_root).select("load_date").distinct().collect())
+    headless = [
+        (h["path"], "missing headers: " + ", ".join(missing))
+        for h in headers
+        if h["sample_row_count"] and (missing := [name for name in S.FEED_HEADERS if name not in h["header"]])
+    ]
+    reasons = spark.createDataFrame(headless, "path string, reason string").unionByName(
+        bad.select("path", F.concat(F.col("bad_lines").cast("string"), F.lit(" lines with cells that don't parse or fit")).alias("reason"))
+    )
+    stamped = reasons.withColumn("rejected_at", F.lit(clock).cast(T.TimestampNTZType()))
+    replace_partition(spark, stamped, load_date, rejected)
+    rows = stg_ops.rows_from_scan(checked, bad, load_date, clock)
+    return replace_partition(spark, rows, load_date, f"{staging_db}.{STAGING_TABLE}")
 
 
 def load_all_dates(
@@ -201,15 +198,28 @@ def _committed(spark: SparkSession, progress: str, stamp: str) -> set[dt.date]:
     return {r.load_date for r in marks.select("load_date").distinct().collect()}
 
 
-def create_warehouse_tables(spark: SparkSession, warehouse_db: str = "warehouse") -> None:
-    """Create the warehouse namespace if absent.
+def create_warehouse_tables(spark: SparkSession, location: str, warehouse_db: str = "warehouse") -> None:
+    """Create the warehouse namespace, tables and views if absent; they are empty until the first refresh.
 
-    The dimension and fact names are views that a refresh points at its
-    written files, so they appear with the first successful refresh and
-    are never left half-built.
+    ``<name>_runs`` holds the rows of every refresh in a partition of its own.
+    The view ``<name>`` shows those of the refresh that ``published`` names.
     """
     configure(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse_db}")
+    published = f"{warehouse_db}.published"
+    if not spark.catalog.tableExists(published):
+        spark.sql(f"CREATE VIEW {published} AS SELECT 'none' AS run")
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        by = "run, load_date" if "load_date" in schema.names else "run"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {warehouse_db}.{name}_runs ({_ddl_columns(schema)}, run STRING) USING parquet "
+            f"PARTITIONED BY ({by}) LOCATION '{location.rstrip('/')}/{name}_runs-{uuid.uuid4().hex[:8]}'"
+        )
+        columns = ", ".join(f"`{c}`" for c in schema.names)
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {warehouse_db}.{name} AS SELECT {columns} FROM {warehouse_db}.{name}_runs "
+            f"WHERE run = (SELECT run FROM {published})"
+        )
 
 
 def refresh_warehouse(
@@ -221,33 +231,28 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild both dimensions and the fact from all staging rows, check, then publish.
 
-    The new tables are written to a fresh folder (dimensions first, so the
-    fact joins written keys).  Only when the integrity check reports no
-    violation are the warehouse views pointed at the new folder; until then
-    readers keep the previous tables.  Returns (table_name, row_count).
+    The new rows are written as partitions of their own (dimensions first, so
+    the fact joins written keys).  Only when the integrity check reports no
+    violation is this refresh published, which switches all three views at
+    once; until then readers keep the previous rows.  Returns (table_name,
+    row_count).
     """
-    configure(spark)
-    run = f"{location.rstrip('/')}/warehouse-{clock.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    create_warehouse_tables(spark, location, warehouse_db)
+    run = f"{clock.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     stg = spark.table(f"{staging_db}.{STAGING_TABLE}").select(*S.STAGING_COLUMNS)
-    paths = {name: f"{run}/{name}" for name in ("dim_restaurant", "dim_customer", "fact_orders")}
-    wh.dim_restaurant(stg, clock).write.parquet(paths["dim_restaurant"])
-    wh.dim_customer(stg, clock).write.parquet(paths["dim_customer"])
-    dim_r = spark.read.parquet(paths["dim_restaurant"])
-    dim_c = spark.read.parquet(paths["dim_customer"])
-    fact_rows = wh.fact_orders(stg, dim_r, dim_c, clock).hint("rebalance", "load_date")
-    fact_rows.write.partitionBy("load_date").parquet(paths["fact_orders"])
-    fact = spark.read.parquet(paths["fact_orders"]).select(*S.FACT_COLUMNS)
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        table = spark.table(f"{warehouse_db}.{name}_runs")
+        rows.withColumn("run", F.lit(run)).select(*table.columns).write.insertInto(f"{warehouse_db}.{name}_runs")
+        new = spark.table(f"{warehouse_db}.{name}_runs").filter(F.col("run") == run)
+        return new.select(*WAREHOUSE_SCHEMAS[name].names)
+
+    dim_r = written("dim_restaurant", wh.dim_restaurant(stg, clock))
+    dim_c = written("dim_customer", wh.dim_customer(stg, clock))
+    fact = written("fact_orders", wh.fact_orders(stg, dim_r, dim_c, clock).hint("rebalance", "load_date"))
     assert_integrity(fact, dim_r, dim_c)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse_db}")
-    columns = {
-        "dim_restaurant": S.DIM_RESTAURANT_SCHEMA.names,
-        "dim_customer": S.DIM_CUSTOMER_SCHEMA.names,
-        "fact_orders": S.FACT_COLUMNS,
-    }
-    for name, path in paths.items():
-        cols = ", ".join(f"`{c}`" for c in columns[name])
-        spark.sql(f"CREATE OR REPLACE VIEW {warehouse_db}.{name} AS SELECT {cols} FROM parquet.`{path}`")
-    counts = [(name, spark.table(f"{warehouse_db}.{name}").count()) for name in paths]
+    spark.sql(f"CREATE OR REPLACE VIEW {warehouse_db}.published AS SELECT '{run}' AS run")
+    counts = [(name, spark.table(f"{warehouse_db}.{name}").count()) for name in WAREHOUSE_SCHEMAS]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 

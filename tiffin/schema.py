@@ -145,6 +145,20 @@ FACT_COLUMNS = [
     "load_date",
     "loaded_at",
 ]
+# Types of the fact columns that staging doesn't have under the same name.
+_FACT_TYPES = {
+    "order_key": T.LongType(),
+    "restaurant_key": T.LongType(),
+    "customer_key": T.LongType(),
+    "order_date": T.DateType(),
+    "order_hour": T.IntegerType(),
+    "delivery_partner": S,
+    "distance_km": D10,
+    "total_amount": D12,
+}
+FACT_SCHEMA = T.StructType(
+    [T.StructField(name, _FACT_TYPES.get(name) or STAGING_SCHEMA[name].dataType) for name in FACT_COLUMNS]
+)
 
 # Where landed feed files live, relative to the landing root.
 LANDING_PREFIX = "raw/food_delivery/orders"
