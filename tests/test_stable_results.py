@@ -67,3 +67,25 @@ def test_feed_profile_of_unusual_headers(spark, tmp_path):
         (folder / name).write_text(text, newline="")
     found = {r.path.split("/")[-1]: (r.column_count, r.sample_row_count) for r in csv_scan.raw_feed_profile(spark, str(tmp_path)).collect()}
     assert found == {"many.csv": (70, 0), "blank.csv": (3, 5), "long.csv": (2, 1), "quoted.csv": (2, 2), "empty.csv": (0, 0)}
+
+
+def test_integrity_check_counts_planted_violations(spark):
+    restaurants = spark.createDataFrame([(1, "a"), (1, "b"), (None, None)], "restaurant_key long, restaurant_id string")
+    customers = spark.createDataFrame([(1, "c"), (2, None)], "customer_key long, customer_id string")
+    fact = spark.createDataFrame(
+        [(1, "x", 1, 1), (2, None, 7, 1), (2, "y", 7, None), (None, "", None, 9)],
+        "order_key long, order_id string, restaurant_key long, customer_key long",
+    )
+    found = {r.constraint_name: r.violations for r in warehouse.integrity_check(fact, restaurants, customers).collect()}
+    assert found == {
+        "pk_dim_restaurant": 3,
+        "pk_dim_customer": 0,
+        "pk_fact_orders": 3,
+        "nn_dim_restaurant_restaurant_id": 1,
+        "nn_dim_customer_customer_id": 1,
+        "nn_fact_orders_order_id": 1,
+        "nn_fact_orders_restaurant_key": 1,
+        "nn_fact_orders_customer_key": 1,
+        "fk_fact_orders_restaurant": 3,
+        "fk_fact_orders_customer": 2,
+    }
