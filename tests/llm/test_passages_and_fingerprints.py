@@ -107,6 +107,24 @@ def test_minhash_takes_null_and_repeated_rows(documents, odd_rows):
     assert single[0].near_next == 1.0
 
 
+def test_near_duplicates_by_shared_word_runs(documents, odd_rows, monkeypatch):
+    words = [f"v{i}" for i in range(300)]
+    rows = [*odd_rows, *((300 + i, " ".join([*words[i:], *(f"e{i}" for _ in range(i))])) for i in range(0, 60, 4))]
+    runs = lambda w: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
+    sets = {t: runs(t.split()) for t in {r[1] or "" for r in rows}}
+    near = {t: {u for u in sets if u != t and len(sets[t] & sets[u]) >= 0.8 * len(sets[t] | sets[u])} for t in sets}
+    group = {t: {t} for t in sets}
+    for _ in sets:
+        group = {t: set().union(*(group[u] for u in near[t] | {t})) for t in sets}
+    ids = lambda t: [r[0] for r in rows if (r[1] or "") in group[t] and r[0] is not None]
+    expected = sorted((key(r), min(ids(r[1] or ""), default=-1), len(near[r[1] or ""])) for r in rows)
+    assert max(n for *_, n in expected) > 3
+    for most in (minhash.TILE_TEXTS, 6):
+        monkeypatch.setattr(minhash, "TILE_TEXTS", most)
+        found = minhash.near_duplicates(documents(rows)).collect()
+        assert sorted((key(r), -1 if r[1] is None else r[1], r[2]) for r in found) == expected
+
+
 def test_benchmark_overlap(documents, odd_rows, spark):
     items = [(1, odd_rows[47][1]), (2, odd_rows[5][1]), (3, "W7 w8,w9"), (4, None), (5, "!"), (10, odd_rows[47][1]), (None, "one")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -134,5 +152,6 @@ def test_empty_tables(documents, spark):
     none = documents([(1, "a")]).where("false")
     assert simhash.near_duplicates(none).count() == 0
     assert minhash.fingerprints(none).count() == 0
+    assert minhash.near_duplicates(none).count() == 0
     assert passages.without_repeated_passages(none).count() == 0
     assert decontaminate.benchmark_overlap(none, spark.createDataFrame([(1, "a")], "item_id bigint, text string")).count() == 0

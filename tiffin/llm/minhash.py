@@ -5,6 +5,10 @@ A text is the set of its runs of five words.  Each run has a 32-bit hash, which
 numbers.  The fingerprint is the least number under each permutation.  The
 share of equal places in two fingerprints estimates the Jaccard similarity of
 the two sets.
+
+Near-duplicates are found by bands of the fingerprint: texts that agree in all
+places of some band are candidates, and only those whose sets are similar
+enough themselves are linked.
 """
 
 from __future__ import annotations
@@ -18,38 +22,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tiffin.llm.texts import Words, run_hashes
+from tiffin.llm.components import components
+from tiffin.llm.texts import Words, encoded, mix, pieces, run_hashes
 from tiffin.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 #: Bytes of text whose shingles are hashed at once, so that they stay in the processor's cache.
 BYTES_AT_ONCE = 1 << 18
+#: Jaccard similarity from which two texts are near-duplicates.
+SIMILARITY = 0.8
+#: Places in a band.  Texts of similarity 0.8 share one of the 25 bands in all but 5 of 100,000 cases.
+BAND_PLACES = 5
+#: Texts, and runs of words in them, that are compared with each other at once.
+TILE_TEXTS = 1_000
+TILE_SHINGLES = 4_000_000
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 _OFFSETS = _RNG.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32)
 
 
-def _least(texts: list[bytes]) -> np.ndarray:
+def _shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of words of all texts, some repeated, and where those of each text begin."""
     words = Words(texts)
     counts, firsts = np.diff(words.first), words.first[:-1]
-    out = np.full((len(texts), PERMUTATIONS), 0xFFFF, np.uint16)
-    full = np.flatnonzero(counts)
-    if not len(full):
-        return out
     hashes = words.hashes()
     shingles = np.zeros(len(hashes), np.uint64)
     runs = run_hashes(hashes, SHINGLE_WORDS)
     shingles[: len(runs)] = runs
-    for i in full[counts[full] < SHINGLE_WORDS]:  # a text of few words is one shingle
+    for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):  # a text of few words is one shingle
         shingles[firsts[i]] = run_hashes(hashes[firsts[i] : firsts[i] + counts[i]], int(counts[i]))[0]
     text = np.repeat(np.arange(len(texts)), counts)
     over = np.arange(len(hashes)) - firsts[text] > np.maximum(counts - SHINGLE_WORDS, 0)[text]
     shingles[over] = shingles[firsts[text[over]]]  # runs into the next text don't count
+    return shingles, words.first
+
+
+def _least(texts: list[bytes]) -> np.ndarray:
+    shingles, first = _shingles(texts)
+    out = np.full((len(texts), PERMUTATIONS), 0xFFFF, np.uint16)
+    full = np.flatnonzero(np.diff(first))
+    if not len(full):
+        return out
     x = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(PERMUTATIONS):
-        out[full, i] = np.minimum.reduceat(x * _FACTORS[i] + _OFFSETS[i], firsts[full]) >> np.uint32(8) & np.uint32(0xFFFF)
+        out[full, i] = np.minimum.reduceat(x * _FACTORS[i] + _OFFSETS[i], first[full]) >> np.uint32(8) & np.uint32(0xFFFF)
     return out
 
 
@@ -168,3 +186,129 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     results = found.where("last is null").select(*names).unionByName(pairs.mapInArrow(across, f"doc_id {kind}, {RESULT}"))
     digests = {name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")}
     return results.withColumns(digests)
+
+
+def _bands(signature: np.ndarray) -> np.ndarray:
+    """A hash of each band of each signature, different for equal bands at different places."""
+    count = PERMUTATIONS // BAND_PLACES
+    places = signature[:, : count * BAND_PLACES].reshape(len(signature), count, BAND_PLACES).astype(np.uint64)
+    out = np.tile(np.arange(1, count + 1, dtype=np.uint64), (len(signature), 1))
+    for i in range(BAND_PLACES):
+        out = mix((out << np.uint64(16)) + places[:, :, i] ^ out >> np.uint64(48))
+    return out.view(np.int64)
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many numbers each two of the sets have in common."""
+    out = np.zeros((len(sets), len(sets)))
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, code, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(n > 1) - 1
+    owner, code = owner[n[code] > 1], column[code[n[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    width = 4096
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        i, j = np.searchsorted(code, [start, start + width])
+        holds = np.zeros((len(sets), min(width, int(code[-1]) + 1 - start)), np.float32)
+        holds[owner[i:j], code[i:j] - start] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _linked(near: np.ndarray) -> np.ndarray:
+    """The first member of the group of each row of a symmetric table of links."""
+    label = np.arange(len(near))
+    while True:
+        least = np.minimum(label, np.where(near, label, len(near)).min(axis=1))
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """node and component of all texts that bands connect with others; ``texts`` has node and text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 1):
+            bands = _bands(signatures(encoded(piece.column(1))))
+            starts = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1])
+            column = pa.ListArray.from_arrays(starts, pa.array(bands.ravel()))
+            yield pa.RecordBatch.from_arrays([piece.column(0), column], ["node", "bands"])
+
+    found = texts.select("node", "text").mapInArrow(run, "node bigint, bands array<bigint>")
+    distinct = found.groupBy("node").agg(F.first("bands").alias("bands")).checkpoint()
+    dealt = distinct.select("node", F.explode("bands").alias("band"))
+    shared = dealt.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
+    found = components(dealt.join(shared, "band").select(F.col("node").alias("a"), "b"))
+    return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _compared(texts: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
+    """Texts compared with all others of their component: node, first (a text it is linked with, or itself) and n_links.
+
+    A component of many texts is cut into parts, and each two parts are
+    compared in a task of their own; a text then has a row for each part.
+    """
+
+    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 2):
+            shingles, first = _shingles(encoded(piece.column(2)))
+            sets = [np.unique(shingles[i:j]) for i, j in zip(first, first[1:], strict=False)]
+            columns = [pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), *columns], ["node", "component", "shingles", "n"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, part = table["node"].to_numpy(), table["part"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        size, both = np.array([len(x) for x in sets]), _shared(sets)
+        either = size[:, None] + size - both
+        near = np.where(either > 0, both / np.maximum(either, 1), 1.0) >= similarity
+        near &= (part[:, None] != part) | (table["low"][0].as_py() == table["high"][0].as_py())
+        np.fill_diagonal(near, False)
+        return pa.table({"node": node, "first": node[_linked(near)], "n_links": near.sum(axis=1)})
+
+    sets = (
+        texts.join(candidates, "node")
+        .select("node", "component", "text")
+        .mapInArrow(shingle_sets, "node bigint, component bigint, shingles binary, n bigint")
+        .groupBy("node")
+        .agg(*(F.first(name).alias(name) for name in ("component", "shingles", "n")))
+        .checkpoint()
+    )
+    parts = sets.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_TEXTS * 2, F.sum("n") / TILE_SHINGLES * 2, F.lit(1.0))).alias("parts")
+    )
+    parts = parts.withColumn("parts", F.when(F.col("parts") > 2, F.col("parts")).otherwise(1))
+    tiles = (
+        sets.join(parts, "component")
+        .withColumn("part", F.expr("pmod(node, parts)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select("node", "shingles", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    return tiles.groupBy("component", "low", "high").applyInArrow(compare, "node bigint, first bigint, n_links bigint")
+
+
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id, class_id and n_links of every document.
+
+    Two texts are linked if the Jaccard similarity of their sets of word runs
+    is at least ``similarity``; n_links is the number of other distinct texts
+    that a text is linked with.  A class holds all documents that links reach
+    from one another, equal texts included; class_id is its smallest doc_id,
+    or null if none of its documents has one.  A null text counts as empty;
+    texts without words are all alike.  Repeated rows each get a row.
+    """
+    checkpoint_root(documents.sparkSession)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
+    compared = _compared(texts, _candidates(texts), similarity).checkpoint()
+    links = compared.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    group = components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    named = (
+        texts.select("doc_id", "node")
+        .join(links.join(group, "node", "left"), "node", "left")
+        .select("doc_id", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    )
+    first = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    return named.join(first, "component").select("doc_id", "class_id", "n_links")

@@ -84,6 +84,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.fingerprints(table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document, by the similarity of its runs of words."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
 def passage_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     cut = passages.without_repeated_passages(table(spark, folder, "documents"))
