@@ -140,3 +140,12 @@ def test_main_text_of_a_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (3, "u", "")], "page_id bigint, url string, html string")
     found = main_text.extract_main_text(pages.withColumn("text", F.lit("other"))).collect()
     assert sorted((r.page_id, r.n_chars) for r in found) == [(1, len(expected)), (2, 0), (3, 0), (3, 0)]
+
+
+def test_names_of_layouts_and_headings_keep_their_text():
+    body = "<h1>Title</h1><p>The first paragraph of a page.</p><p>And one more.</p>"
+    text = "Title\nThe first paragraph of a page.\nAnd one more."
+    for name in ("layout has-sidebar", "no-header", "page--with-menu", "sidebar-left"):
+        assert main_text.main_text(f'<body><div class="{name}">{body}<div class="ad">Buy</div></div></body>') == text
+    inner = '<section id="search-algorithms"><p>Trees.</p></section><h2 id="related-work">Related work</h2><p>Much.</p>'
+    assert main_text.main_text(f"<article>{body}{inner}</article>") == f"{text}\nTrees.\nRelated work\nMuch."

@@ -1,8 +1,9 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup is stripped so that every block element is a line.  Menus, headers,
-footers, adverts, forms and the like are left out; those that frame a page leave
-empty lines behind.  The text
+footers, adverts, forms and the like are left out, unless only their names say
+so and they hold much of the text; those that frame a page leave empty lines
+behind.  The text
 lengths of a sliding window of lines then rise where the main text begins (a
 surge) and fall to nothing where it ends (a dive).
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ INLINE = set(
 )
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class names, ids and roles of elements without main text.
+#: Parts of class names, ids and roles of elements that seldom have main text.
 NOT_MAIN = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sharing|sidebar|social|sponsor(?:ed)?|"
@@ -44,22 +46,71 @@ NOT_MAIN = re.compile(
     re.IGNORECASE,
 )
 
+#: Names that tell what a layout has around the text, such as has-sidebar.
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|not|with|without)[_-]", re.IGNORECASE)
+#: An element with a name of NOT_MAIN is kept if it holds this share of the text that may be main text.
+LARGE_SHARE = 0.5
+
 _DROPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
+def _named_otherwise(element: str, attributes: str) -> bool:
+    """Whether the names of an element say that it isn't main text.
+
+    Ids of headings and sections are link targets made from their titles; one
+    counts only if it is a section's and nothing but a listed word.
+    """
+    for kind, *values in _NAMES.findall(attributes):
+        for name in "".join(values).split():
+            found = NOT_MAIN.search(name)
+            if not found or LAYOUT.search(name):
+                continue
+            if kind.lower() != "id" or not (element == "section" or re.fullmatch("h[1-6]", element)):
+                return True
+            if element == "section" and found[0] == name:
+                return True
+    return False
+
+
+def _without_small(lines: list[str], inside: list[bool], doubtful: list[tuple[int, int]]) -> list[str]:
+    """Lines without the ranges in ``doubtful``, except those that hold much of the text.
+
+    If there are articles, only their text counts.
+    """
+    counts = [len(line) * (within or not any(inside)) for line, within in zip(lines, inside, strict=True)]
+    before = [0, *accumulate(counts)]
+    gone = set()
+    for start, stop in doubtful:
+        if before[stop] - before[start] < LARGE_SHARE * before[-1] or before[stop] == before[start]:
+            gone.update(range(start, stop))
+    return [line for i, line in enumerate(lines) if i not in gone]
+
+
 def _lines(html: str) -> list[str]:
     """The text of each block, and an empty line where something was left out between blocks."""
     html = _DROPPED.sub(" ", html)
     lines, parts = [], []
     skipped, depth, article = "", 0, 0  # the element being left out, its nesting, and how many articles are open
+    inside, doubtful = [], []  # whether each line is in an article, and the lines of elements named otherwise
+    opened = []  # such elements that are open: name, nesting and first line
+
+    def close(count: int) -> None:
+        """Leave all but the first ``count`` open elements."""
+        doubtful.extend((start, len(lines)) for _, _, start in opened[count:])
+        del opened[count:]
 
     def end_line() -> None:
         if text := _SPACE.sub(" ", unescape("".join(parts))).strip():
             lines.append(text)
         parts.clear()
+        inside.extend([article > 0] * (len(lines) - len(inside)))
+
+    def gap() -> None:
+        lines.extend([""] * WINDOW_LINES)
+        inside.extend([False] * WINDOW_LINES)
 
     at = 0
     for tag in _TAG.finditer(html):
@@ -77,27 +128,38 @@ def _lines(html: str) -> list[str]:
             skipped = skipped if depth else ""
             if skipped or name not in ("article", "main"):
                 continue
-        names = " ".join("".join(x) for x in _NAMES.findall(tag[3])) if not closing and "=" in tag[3] else ""
-        if not closing and name not in ("html", "body", "article", "main") and (name in SKIPPED or NOT_MAIN.search(names)):
+        frame = name in ("html", "body", "article", "main")
+        otherwise = not closing and not frame and "=" in tag[3] and _named_otherwise(name, tag[3])
+        if not closing and (name in SKIPPED or (otherwise and name in INLINE)):
             if name not in INLINE:
                 end_line()
                 if name in SKIPPED and not article:
-                    lines.extend([""] * WINDOW_LINES)
+                    gap()
             if name not in VOID and not tag[3].endswith("/"):
                 skipped, depth = name, 1
         elif name in ("article", "main"):
             end_line()
+            close(0)
             article = max(0, article + (-1 if closing else 1))
             if not article or not closing:
-                lines.extend([""] * WINDOW_LINES)
+                gap()
         elif name in INLINE:
             parts.append(" " if name in ("br", "img") else "")
         else:
             end_line()
+            if name in VOID or tag[3].endswith("/"):
+                continue
+            if otherwise:
+                opened.append([name, 1, len(lines)])
+            elif same := [i for i, x in enumerate(opened) if x[0] == name][-1:]:
+                opened[same[0]][1] += -1 if closing else 1
+                if not opened[same[0]][1]:
+                    close(same[0])
     if not skipped:
         parts.append(html[at:])
     end_line()
-    return lines
+    close(0)
+    return _without_small(lines, inside, doubtful)
 
 
 def main_text(html: str) -> str:
