@@ -149,3 +149,14 @@ def test_names_of_layouts_and_headings_keep_their_text():
         assert main_text.main_text(f'<body><div class="{name}">{body}<div class="ad">Buy</div></div></body>') == text
     inner = '<section id="search-algorithms"><p>Trees.</p></section><h2 id="related-work">Related work</h2><p>Much.</p>'
     assert main_text.main_text(f"<article>{body}{inner}</article>") == f"{text}\nTrees.\nRelated work\nMuch."
+
+
+def test_short_parts_of_the_text_stay_beside_long_ones():
+    long = "A long paragraph. " * 200
+    nested = f"<main><h1>Title</h1><p>Lead</p><article><p>{long}</p></article></main>"
+    assert main_text.main_text(nested) == f"Title\nLead\n{long.strip()}"
+    assert main_text.main_text(f"<h1>Title</h1><iframe src='v'></iframe><p>{long}</p>") == f"Title\n{long.strip()}"
+    assert main_text.main_text(f"<article>Short</article><article>{long}</article>") == f"Short\n{long.strip()}"
+    part = "A part of the page that has a sentence of its own, and a few more words to end it."
+    assert main_text.main_text(f"<p>{part}</p><nav>Menu</nav><p>{long}</p>") == f"{part}\n{long.strip()}"
+    assert main_text.main_text(f"<p>Home</p><nav>Menu</nav><p>{long}</p>") == long.strip()

@@ -5,7 +5,8 @@ footers, adverts, forms and the like are left out, unless only their names say
 so and they hold much of the text; those that frame a page leave empty lines
 behind.  The text
 lengths of a sliding window of lines then rise where the main text begins (a
-surge) and fall to nothing where it ends (a dive).
+surge) and fall to nothing where it ends (a dive).  What stands in an article
+or main element is always main text.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from tiffin.llm.texts import pieces
 
 #: Lines whose text lengths are added up.
 WINDOW_LINES = 3
-#: A stretch of lines is main text if some window reaches this share of the page's fullest one.
+#: A stretch of lines is main text if some window has so many characters, about a sentence ...
+SURGE_CHARS = 80
+#: ... or, on pages of little text, this share of the page's fullest one.
 SURGE_SHARE = 0.3
 
 #: Elements without main text, whatever they hold.
@@ -31,6 +34,8 @@ SKIPPED = set(
     "head title nav header footer aside form button select textarea input label fieldset dialog menu "
     "iframe object svg canvas video audio map template noscript".split()
 )
+#: Those of them that frame a page rather than stand in its text.
+FRAMING = set("head title nav header footer aside dialog menu".split())
 #: Elements that stand in the text without breaking it.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
@@ -75,8 +80,8 @@ def _named_otherwise(element: str, attributes: str) -> bool:
     return False
 
 
-def _without_small(lines: list[str], inside: list[bool], doubtful: list[tuple[int, int]]) -> list[str]:
-    """Lines without the ranges in ``doubtful``, except those that hold much of the text.
+def _without_small(lines: list[str], inside: list[bool], doubtful: list[tuple[int, int]]) -> list[tuple[str, bool]]:
+    """Lines, with whether they are in an article, without the ranges in ``doubtful`` that don't hold much of the text.
 
     If there are articles, only their text counts.
     """
@@ -86,11 +91,11 @@ def _without_small(lines: list[str], inside: list[bool], doubtful: list[tuple[in
     for start, stop in doubtful:
         if before[stop] - before[start] < LARGE_SHARE * before[-1] or before[stop] == before[start]:
             gone.update(range(start, stop))
-    return [line for i, line in enumerate(lines) if i not in gone]
+    return [line for i, line in enumerate(zip(lines, inside, strict=True)) if i not in gone]
 
 
-def _lines(html: str) -> list[str]:
-    """The text of each block, and an empty line where something was left out between blocks."""
+def _lines(html: str) -> list[tuple[str, bool]]:
+    """The text of each block and whether it is in an article, with empty lines where the frame of the page was left out."""
     html = _DROPPED.sub(" ", html)
     lines, parts = [], []
     skipped, depth, article = "", 0, 0  # the element being left out, its nesting, and how many articles are open
@@ -133,15 +138,15 @@ def _lines(html: str) -> list[str]:
         if not closing and (name in SKIPPED or (otherwise and name in INLINE)):
             if name not in INLINE:
                 end_line()
-                if name in SKIPPED and not article:
+                if name in FRAMING and not article:
                     gap()
             if name not in VOID and not tag[3].endswith("/"):
                 skipped, depth = name, 1
         elif name in ("article", "main"):
             end_line()
             close(0)
-            article = max(0, article + (-1 if closing else 1))
-            if not article or not closing:
+            before, article = article, max(0, article + (-1 if closing else 1))
+            if not before or not article:
                 gap()
         elif name in INLINE:
             parts.append(" " if name in ("br", "img") else "")
@@ -164,15 +169,17 @@ def _lines(html: str) -> list[str]:
 
 def main_text(html: str) -> str:
     """The main text of one page: a line for each block."""
-    lines = _lines(html)
+    found = _lines(html)
+    lines, inside = [line for line, _ in found], np.array([within for _, within in found], bool)
     length = np.array([len(line) for line in lines])
     if not length.any():
         return ""
     window = np.convolve(length, np.ones(WINDOW_LINES, int))[: len(length)]  # a line and those before it
     edges = np.flatnonzero(np.diff(window > 0, prepend=False, append=False))
+    limit = min(SURGE_CHARS, SURGE_SHARE * window.max())
     kept = []
     for surge, dive in zip(edges[::2], edges[1::2], strict=True):
-        if window[surge:dive].max() >= SURGE_SHARE * window.max():
+        if inside[surge:dive].any() or window[surge:dive].max() >= limit:
             kept += [line for line in lines[surge:dive] if line]
     return "\n".join(kept)
 
