@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tiffin.operators import models
 from tiffin.plans import queries as Q
 from tiffin.plans.warehouse_build import build
 
@@ -113,3 +115,17 @@ def test_segments_and_forecast_shapes(spark):
     forecast = Q.hourly_demand_forecast(spark, folder)
     assert forecast.count() == 7 * 24
     assert forecast.filter(F.col("forecast_orders") < 0).count() == 0
+
+
+def test_forecast_weighs_the_whole_history(spark):
+    # Invented orders at noon of every day for ten weeks, and one with a date that can't be right.
+    start = dt.date(2025, 1, 6)
+    days = [start + dt.timedelta(days=i) for i in range(70)]
+    rows = [(d, 12, d + dt.timedelta(days=1)) for i, d in enumerate(days) for _ in range(8 if i < 35 else 2)]
+    rows.append((dt.date(2031, 1, 1), 12, days[-1]))
+    fact = spark.createDataFrame(rows, "order_date date, order_hour int, load_date date")
+    found = {(r[0], r[1]): r[2] for r in models.hourly_demand_forecast(fact).collect()}
+    weights = [0.5 ** (week / 4) for week in range(10)]
+    expected = sum(w * (2 if week < 5 else 8) for week, w in enumerate(weights)) / sum(weights)
+    assert len(found) == 7 * 24 and min(found)[0] == days[-1] + dt.timedelta(days=1)
+    assert all(abs(n - (expected if hour == 12 else 0)) < 1e-9 for (_, hour), n in found.items())
