@@ -121,6 +121,16 @@ def test_language_of_held_out_texts(spark):
     assert language.detect_language(spark.createDataFrame(test, schema), nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_is_sure_behind_a_foreign_opening(spark):
+    rng = random.Random(6)
+    parts = {"xa": ["ka", "lo", "mi", "tre"], "xb": ["un", "sche", "lo", "gor"]}  # invented languages
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    rows = [(i, f"{text('xb' if lang == 'xa' else 'xa', 40)} {text(lang, 120)}", lang) for i, lang in enumerate(["xa", "xb"] * 100)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language.detect_language(table.where("doc_id >= 150"), language.train(table.where("doc_id < 150"))).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] and r.sure for r in found)
+
+
 PAGE = """<!doctype html><html><head><title>No</title><style>p {}</style></head><body class="page">
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Menu</a></li></ul></nav>
 <div class="cookie-notice">We use <b>cookies</b> for many reasons that nobody wants to read about here.</div>

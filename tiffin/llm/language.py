@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from tiffin.llm.texts import pieces
 BITS = 5
 ORDER = 4
 DISCOUNT = 0.75
-#: Documents that the confidence is calibrated on at most, those of the lowest hash.
-CALIBRATION_ROWS = 4_000
+#: One in so many training texts is kept from the models that the confidence is calibrated with.
+CALIBRATION_FOLDS = 5
+#: Factors that the calibration chooses from.
+SCALES = 2.0 ** np.arange(-4, 6)
 #: A language is taken as sure from this calibrated probability on.
 SURE = 0.9
 UNKNOWN = "und"
@@ -130,31 +133,47 @@ class Models:
         return score / score.sum(axis=1, keepdims=True)
 
 
+def _losses(documents: DataFrame, models: Models) -> dict[float, float]:
+    """The logarithmic loss of the probabilities of all whole texts, summed up for each scale."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(SCALES))
+        for piece in pieces(batches, 1):
+            entropies, letters = models.entropies(piece.column(1).to_pylist())
+            truth = np.array([models.languages.index(lang) for lang in piece.column(0).to_pylist()])
+            for i, scale in enumerate(SCALES):
+                right = replace(models, scale=scale).probabilities(entropies, letters)[np.arange(len(truth)), truth]
+                losses[i] -= np.log(0.999 * right + 0.001 / len(models.languages)).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(SCALES), pa.array(losses)], ["scale", "loss"])
+
+    scored = documents.select("lang", "text").mapInArrow(run, "scale double, loss double")
+    return {row.scale: row.loss for row in scored.groupBy("scale").agg(F.sum("loss").alias("loss")).collect()}
+
+
 def train(documents: DataFrame) -> Models | None:
     """Models of all languages in ``documents`` (columns text and lang); None without any text of a known language.
 
-    All rows are counted.  What reaches the driver is at most 2^20 numbers for
-    each language, and a bounded sample to calibrate the probabilities on.
+    All rows are counted.  The probabilities are calibrated on whole texts of
+    one fold, scored by models of the other folds; equal texts are in the same
+    fold.  What reaches the driver is at most 2^20 numbers for each language
+    and each of the two parts, and a sum for each scale.
     """
     usable = documents.where("lang is not null and text is not null")
-    counts = count_sequences(usable).toArrow()
-    if not counts.num_rows:
+    held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
+    seen, unseen = count_sequences(usable.where(~held_out)).toArrow(), count_sequences(usable.where(held_out)).toArrow()
+    languages = sorted({*seen["lang"].unique().to_pylist(), *unseen["lang"].unique().to_pylist()})
+    if not languages:
         return None
-    coded = counts["lang"].combine_chunks().dictionary_encode()
-    order = np.argsort(np.array(coded.dictionary.to_pylist(), object))
-    languages = [coded.dictionary[int(i)].as_py() for i in order]
-    models = Models.of(languages, np.argsort(order)[coded.indices.to_numpy()], counts["key"].to_numpy(), counts["n"].to_numpy())
-    sample = usable.select(F.substring("text", 1, 200).alias("text"), "lang").orderBy(F.xxhash64("text"), "text", "lang")
-    rows = sample.limit(CALIBRATION_ROWS).toArrow()
-    entropies, letters = models.entropies(rows["text"].to_pylist())
-    truth = np.array([languages.index(x) if x in languages else 0 for x in rows["lang"].to_pylist()])
-
-    def loss(scale: float) -> float:
-        models.scale = scale
-        right = models.probabilities(entropies, letters)[np.arange(len(truth)), truth]
-        return -np.log(0.999 * right + 0.001 / len(languages)).mean()
-
-    models.scale = min(2.0 ** np.arange(-4, 6), key=loss)
+
+    def of(counts: pa.Table) -> Models:
+        lang = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
+        return Models.of(languages, lang, counts["key"].to_numpy(), counts["n"].to_numpy())
+
+    models = of(pa.concat_tables([seen, unseen]))
+    if seen.num_rows and unseen.num_rows:
+        known = usable.where(held_out & F.col("lang").isin(seen["lang"].unique().to_pylist()))
+        losses = _losses(known, of(seen))
+        models.scale = min(sorted(losses), key=losses.get, default=models.scale)
     return models
 
 
