@@ -107,6 +107,13 @@ def test_minhash_takes_null_and_repeated_rows(documents, odd_rows):
     assert single[0].near_next == 1.0
 
 
+def test_long_unrelated_texts_have_unlike_fingerprints():
+    texts = [" ".join(f"{letter}{i}" for i in range(1_000_000)).encode() for letter in "ab"]
+    one, other = minhash.signatures(texts)
+    assert (one == other).sum() <= 1
+    assert min(len(np.unique(one)), len(np.unique(other))) > 120  # few numbers would soon agree by chance
+
+
 def test_near_duplicates_by_shared_word_runs(documents, odd_rows, monkeypatch):
     words = [f"v{i}" for i in range(300)]
     rows = [*odd_rows, *((300 + i, " ".join([*words[i:], *(f"e{i}" for _ in range(i))])) for i in range(0, 60, 4))]

@@ -2,7 +2,7 @@
 
 A text is the set of its runs of five words.  Each run has a 32-bit hash, which
 128 random permutations (multiply by an odd number and add) map to other
-numbers.  The fingerprint is the least number under each permutation.  The
+numbers.  The fingerprint has 16 bits of a hash of the least number under each permutation.  The
 share of equal places in two fingerprints estimates the Jaccard similarity of
 the two sets.
 
@@ -67,7 +67,8 @@ def _least(texts: list[bytes]) -> np.ndarray:
         return out
     x = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(PERMUTATIONS):
-        out[full, i] = np.minimum.reduceat(x * _FACTORS[i] + _OFFSETS[i], first[full]) >> np.uint32(8) & np.uint32(0xFFFF)
+        least = np.minimum.reduceat(x * _FACTORS[i] + _OFFSETS[i], first[full])
+        out[full, i] = mix(least.astype(np.uint64)) & np.uint64(0xFFFF)  # those of long texts differ in few bits
     return out
 
 
