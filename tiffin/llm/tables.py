@@ -1,17 +1,17 @@
 """The corpus operations applied to the tables of a data folder.
 
 Every function takes the session and the folder that holds documents,
-benchmark, labels and pages as Parquet, and returns a result for all rows.
+benchmark, labels, pages and embeddings as Parquet, and returns a result for all rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontaminate, language, line_dedup, main_text, minhash, mixing, passages, simhash, toxicity
+from tiffin.llm import clustering, decontaminate, language, line_dedup, main_text, minhash, mixing, passages, sharding, simhash, toxicity
 from tiffin.llm import token_counts as tokens
 from tiffin.session import configure, new_run_dir
 
@@ -93,3 +93,30 @@ def passage_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     cut = passages.without_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 40 shards of equal row counts, in random order."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.shuffle_into_shards(documents, 40).select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the sums of squared distances and a digest of its centroid."""
+    assigned, centroids = clustering.cluster_vectors(table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = F.sum("cluster_inertia").over(Window.partitionBy())  # over a row for each cluster
+    clusters = sums.join(centroids, "cluster").select("cluster", "cluster_inertia", inertia.alias("inertia"), digest)
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

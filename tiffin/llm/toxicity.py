@@ -140,17 +140,16 @@ def fit(documents: DataFrame, labels: DataFrame, categories: list[str]) -> list[
 
     ``labels`` has doc_id and the ``categories`` as columns of 0 and 1, in the
     order in which they are to be predicted.  Labels that are null, or of a
-    doc_id that is null or not in ``documents``, aren't used.  One task fits
-    the models; the sample's size is bounded.
+    doc_id that is null or not in ``documents``, aren't used.  Repeated rows count
+    once.  One task fits the models; the sample's size is bounded.
     """
     known = labels.select("doc_id", *(F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories))).dropna()
-    sample = (
-        documents.where(F.length("text") <= SAMPLE_TEXT_CHARS)
-        .select("doc_id", "text")
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *known.columns, "text")
-        .limit(SAMPLE_ROWS)
-    )
+    short = documents.where(F.length("text") <= SAMPLE_TEXT_CHARS).select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    key = [*known.columns, "digest"]
+    # Only ids, labels and digests are shuffled to choose the sample; its texts are fetched afterwards.
+    chosen = short.join(known, "doc_id").select(*key).distinct().orderBy(F.xxhash64("doc_id"), *key).limit(SAMPLE_ROWS)
+    found = short.join(F.broadcast(chosen), ["doc_id", "digest"])
+    sample = found.groupBy(*key).agg(F.first("text").alias("text")).select(*known.columns, "text")
 
     targets = known.columns[1:]
 
