@@ -13,6 +13,7 @@ from tiffin import schema as S
 from tiffin.operators import marts
 from tiffin.operators import staging as stg_ops
 from tiffin.plans import pipeline
+from tiffin.plans import warehouse_versions as versions
 from tiffin.plans.warehouse_build import IntegrityError
 
 DAY = dt.date(2025, 3, 1)
@@ -97,27 +98,27 @@ def test_widening_survives_a_stop_at_any_step(spark, tmp_path, db, monkeypatch):
 
 
 def test_refresh_switches_all_tables_at_once(spark, tmp_path, db, monkeypatch):
-    names = list(pipeline.WAREHOUSE_SCHEMAS)
+    names = list(versions.WAREHOUSE_SCHEMAS)
     counts = lambda: [spark.table(f"{db}.{name}").count() for name in names]
     where = str(tmp_path / "tables")
     pipeline.create_staging_table(spark, where, db)
-    pipeline.create_warehouse_tables(spark, where, db)
+    versions.create_warehouse_tables(spark, where, db)
     assert counts() == [0, 0, 0]
     upload(tmp_path, "a.csv", ["1", "2"])
     pipeline.load_staging_date(spark, str(tmp_path), DAY, CLOCK, db)
-    found = pipeline.refresh_warehouse(spark, where, CLOCK, db, db)
+    found = versions.refresh_warehouse(spark, where, CLOCK, db, db)
     assert {r.table_name: r.row_count for r in found.collect()} == dict(zip(names, [1, 1, 2], strict=True))
     pipeline.publish_mart_views(spark, db, db)
 
     upload(tmp_path, "b.csv", ["3"], **{"Restaurant ID": "r2"})
     pipeline.load_staging_date(spark, str(tmp_path), DAY, CLOCK, db)
-    right = pipeline.wh.fact_orders
-    monkeypatch.setattr(pipeline.wh, "fact_orders", lambda *given: right(*given).withColumn("customer_key", F.lit(99).cast("long")))
+    right = versions.wh.fact_orders
+    monkeypatch.setattr(versions.wh, "fact_orders", lambda *given: right(*given).withColumn("customer_key", F.lit(99).cast("long")))
     with pytest.raises(IntegrityError, match="fk_fact_orders_customer=3"):
-        pipeline.refresh_warehouse(spark, where, CLOCK, db, db)
+        versions.refresh_warehouse(spark, where, CLOCK, db, db)
     assert counts() == [1, 1, 2]
     monkeypatch.undo()
-    pipeline.refresh_warehouse(spark, where, CLOCK, db, db)
+    versions.refresh_warehouse(spark, where, CLOCK, db, db)
     assert counts() == [2, 1, 3]
 
     fact, restaurants = spark.table(f"{db}.fact_orders"), spark.table(f"{db}.dim_restaurant")

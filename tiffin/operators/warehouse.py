@@ -15,6 +15,8 @@ from tiffin import schema as S
 _ROW_INDEX_BITS = 33
 _KEY_BUCKETS = 1 << 14
 
+RESTAURANT_DETAILS = ["restaurant_name", "subzone", "city"]
+
 
 def _clock(clock: dt.datetime) -> Column:
     return F.lit(clock).cast(T.TimestampNTZType())
@@ -84,20 +86,27 @@ def row_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def dim_restaurant(stg: DataFrame, clock: dt.datetime) -> DataFrame:
+def restaurant_days(stg: DataFrame) -> DataFrame:
+    """The largest name, subzone and city of every non-NULL restaurant id on each load date."""
+    known = stg.filter(F.col("restaurant_id").isNotNull())
+    return known.groupBy("restaurant_id", "load_date").agg(*[F.max(c).alias(c) for c in RESTAURANT_DETAILS])
+
+
+def largest_details(rows: DataFrame) -> DataFrame:
     """One row per non-NULL restaurant id with the largest name, subzone and city.
 
     Each attribute is its own maximum, so a row may combine values that
     never appeared together; the aggregate combines map-side, so a hot
     restaurant costs one partial row per task.
     """
-    grouped = (
-        stg.filter(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id")
-        .agg(F.max("restaurant_name").alias("restaurant_name"), F.max("subzone").alias("subzone"), F.max("city").alias("city"))
-    )
-    keyed = dense_keys(grouped, ["restaurant_id"], "restaurant_key")
-    return keyed.select("restaurant_key", "restaurant_id", "restaurant_name", "subzone", "city", _clock(clock).alias("created_at"))
+    known = rows.filter(F.col("restaurant_id").isNotNull())
+    return known.groupBy("restaurant_id").agg(*[F.max(c).alias(c) for c in RESTAURANT_DETAILS])
+
+
+def dim_restaurant(stg: DataFrame, clock: dt.datetime) -> DataFrame:
+    """The restaurants of ``stg`` with their largest details, keyed in the order of their ids."""
+    keyed = dense_keys(largest_details(stg), ["restaurant_id"], "restaurant_key")
+    return keyed.select("restaurant_key", "restaurant_id", *RESTAURANT_DETAILS, _clock(clock).alias("created_at"))
 
 
 def restaurant_history(stg: DataFrame) -> DataFrame:
@@ -106,13 +115,7 @@ def restaurant_history(stg: DataFrame) -> DataFrame:
     The details of a load date are chosen as in the dimension.  A period lasts
     until the next one begins; dates without rows don't end it.
     """
-    details = ["restaurant_name", "subzone", "city"]
-    daily = (
-        stg.filter(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id", "load_date")
-        .agg(*[F.max(c).alias(c) for c in details])
-        .withColumn("details", F.struct(*details))
-    )
+    daily = restaurant_days(stg).withColumn("details", F.struct(*RESTAURANT_DETAILS))
     dates = Window.partitionBy("restaurant_id").orderBy("load_date")
     return (
         daily.withColumn("same", F.col("details").eqNullSafe(F.lag("details").over(dates)))
@@ -120,7 +123,7 @@ def restaurant_history(stg: DataFrame) -> DataFrame:
         .select(
             "restaurant_id",
             F.row_number().over(dates).alias("version"),
-            *details,
+            *RESTAURANT_DETAILS,
             F.col("load_date").alias("valid_from"),
             F.lead("load_date").over(dates).alias("valid_to"),
         )
@@ -144,44 +147,26 @@ def derive_order_time(df: DataFrame) -> DataFrame:
 def fact_orders(stg: DataFrame, dim_r: DataFrame, dim_c: DataFrame, clock: dt.datetime) -> DataFrame:
     """Every staging row with both ids, natural ids swapped for dimension keys.
 
-    No status filter and no deduplication.  The restaurant dimension is
-    small and is broadcast by Spark's size check; the customer dimension
-    may be large, and its join relies on adaptive skew handling for hot ids
-    such as ``''``.
+    No status filter and no deduplication.  Rows get their keys before the joins,
+    as numbering counts them first and would otherwise run the joins twice.
+    The restaurant dimension is small and is broadcast by Spark's size check;
+    the customer dimension may be large, and its join relies on adaptive skew
+    handling for hot ids such as ``''``.
     """
-    rows = (
-        stg.join(dim_r.select("restaurant_id", "restaurant_key"), "restaurant_id")
+    renamed = {"delivery": "delivery_partner", "distance": "distance_km", "total": "total_amount"}
+    derived = {"order_key", "restaurant_key", "customer_key", "order_date", "order_hour", "loaded_at", *renamed.values()}
+    copied = [name for name in S.FACT_COLUMNS if name not in derived]
+    rows = stg.where("restaurant_id IS NOT NULL AND customer_id IS NOT NULL").select(
+        "restaurant_id", "customer_id", *copied, *(F.col(old).alias(new) for old, new in renamed.items())
+    )
+    return (
+        row_keys(rows, "order_key")
+        .join(dim_r.select("restaurant_id", "restaurant_key"), "restaurant_id")
         .join(dim_c.select("customer_id", "customer_key"), "customer_id")
         .transform(derive_order_time)
-        .select(
-            "order_id",
-            "restaurant_key",
-            "customer_key",
-            "order_placed_at",
-            "order_date",
-            "order_hour",
-            "order_status",
-            F.col("delivery").alias("delivery_partner"),
-            F.col("distance").alias("distance_km"),
-            "items_in_order",
-            "discount_construct",
-            "bill_subtotal",
-            "packaging_charges",
-            "restaurant_discount_promo",
-            "restaurant_discount_flat_offs_freebies_others",
-            "gold_discount",
-            "brand_pack_discount",
-            F.col("total").alias("total_amount"),
-            "rating",
-            "kpt_duration_minutes",
-            "rider_wait_time_minutes",
-            "order_ready_marked",
-            "customer_complaint_tag",
-            "source_file_name",
-            "load_date",
-        )
+        .withColumn("loaded_at", _clock(clock))
+        .select(*S.FACT_COLUMNS)
     )
-    return row_keys(rows, "order_key").withColumn("loaded_at", _clock(clock)).select(*S.FACT_COLUMNS)
 
 
 def integrity_check(fact: DataFrame, dim_r: DataFrame, dim_c: DataFrame) -> DataFrame:

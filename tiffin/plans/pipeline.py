@@ -1,5 +1,5 @@
-"""The batch chain over catalog tables: create staging, load dates, refresh
-the warehouse, publish mart views.
+"""The batch chain over catalog tables: create staging, load dates, publish
+mart views.  ``tiffin.plans.warehouse_versions`` builds the warehouse in between.
 
 Tables live in the session catalog:
 
@@ -8,8 +8,7 @@ Tables live in the session catalog:
 * ``<staging_db>.rejected_files``  the files that a date's load left out, with
   the reason, partitioned in the same way
 * ``<warehouse_db>.dim_restaurant`` / ``dim_customer`` / ``fact_orders``
-  views of the latest published refresh; the view ``published`` names it, so
-  replacing that one view switches all three
+  views of the latest published warehouse version
 * ``<mart_db>.daily_orders`` / ``hourly_demand`` / ``restaurant_performance``
   / ``delivery_sla``  views that recompute from the warehouse on every read
 
@@ -32,26 +31,12 @@ from pyspark.sql import types as T
 
 from tiffin import schema as S
 from tiffin.operators import staging as stg_ops
-from tiffin.operators import warehouse as wh
-from tiffin.plans.warehouse_build import assert_integrity
+from tiffin.plans.warehouse_versions import STAGING_TABLE, ddl_columns
 from tiffin.session import configure, new_run_dir
 from tiffin.sources.csv_scan import file_headers, raw_csv_scan
 
-STAGING_TABLE = "stg_food_delivery_orders"
 REJECTED_TABLE = "rejected_files"
 
-#: Columns of the warehouse views; their tables are partitioned by refresh, and the fact by load date too.
-WAREHOUSE_SCHEMAS = {
-    "dim_restaurant": S.DIM_RESTAURANT_SCHEMA,
-    "dim_customer": S.DIM_CUSTOMER_SCHEMA,
-    "fact_orders": S.FACT_SCHEMA,
-}
-
-
-def _ddl_columns(schema: T.StructType = S.STAGING_SCHEMA) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def create_staging_table(spark: SparkSession, location: str, staging_db: str = "staging") -> DataFrame:
     """Create the staging namespace and table if absent; widen legacy columns.
 
@@ -84,7 +69,7 @@ def create_staging_table(spark: SparkSession, location: str, staging_db: str = "
 
 def _create_staging(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(
-        f"CREATE TABLE {table} ({_ddl_columns()}) USING parquet PARTITIONED BY (load_date) "
+        f"CREATE TABLE {table} ({ddl_columns(S.STAGING_SCHEMA)}) USING parquet PARTITIONED BY (load_date) "
         f"LOCATION '{location.rstrip('/')}/{STAGING_TABLE}-{uuid.uuid4().hex[:8]}'"
     )
 
@@ -198,64 +183,6 @@ def _committed(spark: SparkSession, progress: str, stamp: str) -> set[dt.date]:
     return {r.load_date for r in marks.select("load_date").distinct().collect()}
 
 
-def create_warehouse_tables(spark: SparkSession, location: str, warehouse_db: str = "warehouse") -> None:
-    """Create the warehouse namespace, tables and views if absent; they are empty until the first refresh.
-
-    ``<name>_runs`` holds the rows of every refresh in a partition of its own.
-    The view ``<name>`` shows those of the refresh that ``published`` names.
-    """
-    configure(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {warehouse_db}")
-    published = f"{warehouse_db}.published"
-    if not spark.catalog.tableExists(published):
-        spark.sql(f"CREATE VIEW {published} AS SELECT 'none' AS run")
-    for name, schema in WAREHOUSE_SCHEMAS.items():
-        by = "run, load_date" if "load_date" in schema.names else "run"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {warehouse_db}.{name}_runs ({_ddl_columns(schema)}, run STRING) USING parquet "
-            f"PARTITIONED BY ({by}) LOCATION '{location.rstrip('/')}/{name}_runs-{uuid.uuid4().hex[:8]}'"
-        )
-        columns = ", ".join(f"`{c}`" for c in schema.names)
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {warehouse_db}.{name} AS SELECT {columns} FROM {warehouse_db}.{name}_runs "
-            f"WHERE run = (SELECT run FROM {published})"
-        )
-
-
-def refresh_warehouse(
-    spark: SparkSession,
-    location: str,
-    clock: dt.datetime,
-    staging_db: str = "staging",
-    warehouse_db: str = "warehouse",
-) -> DataFrame:
-    """Rebuild both dimensions and the fact from all staging rows, check, then publish.
-
-    The new rows are written as partitions of their own (dimensions first, so
-    the fact joins written keys).  Only when the integrity check reports no
-    violation is this refresh published, which switches all three views at
-    once; until then readers keep the previous rows.  Returns (table_name,
-    row_count).
-    """
-    create_warehouse_tables(spark, location, warehouse_db)
-    run = f"{clock.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    stg = spark.table(f"{staging_db}.{STAGING_TABLE}").select(*S.STAGING_COLUMNS)
-
-    def written(name: str, rows: DataFrame) -> DataFrame:
-        table = spark.table(f"{warehouse_db}.{name}_runs")
-        rows.withColumn("run", F.lit(run)).select(*table.columns).write.insertInto(f"{warehouse_db}.{name}_runs")
-        new = spark.table(f"{warehouse_db}.{name}_runs").filter(F.col("run") == run)
-        return new.select(*WAREHOUSE_SCHEMAS[name].names)
-
-    dim_r = written("dim_restaurant", wh.dim_restaurant(stg, clock))
-    dim_c = written("dim_customer", wh.dim_customer(stg, clock))
-    fact = written("fact_orders", wh.fact_orders(stg, dim_r, dim_c, clock).hint("rebalance", "load_date"))
-    assert_integrity(fact, dim_r, dim_c)
-    spark.sql(f"CREATE OR REPLACE VIEW {warehouse_db}.published AS SELECT '{run}' AS run")
-    counts = [(name, spark.table(f"{warehouse_db}.{name}").count()) for name in WAREHOUSE_SCHEMAS]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
-
-
 def _avg(col: str) -> str:
     """Average truncated toward zero at 6 places, in decimal arithmetic."""
     q = f"(sum({col}) / nullif(count({col}), 0))"
