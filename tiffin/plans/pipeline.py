@@ -33,7 +33,8 @@ from tiffin import schema as S
 from tiffin.operators import staging as stg_ops
 from tiffin.plans.warehouse_versions import STAGING_TABLE, ddl_columns
 from tiffin.session import configure, new_run_dir
-from tiffin.sources.csv_scan import file_headers, raw_csv_scan
+from tiffin.sources.csv_ranges import landed_lines
+from tiffin.sources.landing import landing_inventory
 
 REJECTED_TABLE = "rejected_files"
 
@@ -102,7 +103,6 @@ def load_staging_date(
     load_date: dt.date,
     clock: dt.datetime,
     staging_db: str = "staging",
-    headers: list | None = None,
 ) -> int:
     """Parse one date's landed files into staging; returns the loaded row count.
 
@@ -112,11 +112,9 @@ def load_staging_date(
     location, which the check and the load both read.
     """
     configure(spark)
-    if headers is None:
-        headers = file_headers(spark, landing_root, load_date).collect()
-    headers = [h for h in headers if h["load_date"] == load_date]
     stage = new_run_dir(spark, f"parsed-{load_date.isoformat()}")
-    checked = stg_ops.checked_scan(raw_csv_scan(spark, landing_root, load_date, headers), f"{stage}/lines")
+    lines, files = landed_lines(spark, landing_root, load_date)
+    checked = stg_ops.checked_scan(lines, f"{stage}/lines")
     bad = stg_ops.failing_files(checked)
     rejected = f"{staging_db}.{REJECTED_TABLE}"
     home = spark.sql(f"DESCRIBE TABLE EXTENDED {staging_db}.{STAGING_TABLE}").filter("col_name = 'Location'").first()["data_type"]
@@ -124,12 +122,11 @@ def load_staging_date(
         f"CREATE TABLE IF NOT EXISTS {rejected} (path STRING, reason STRING, rejected_at TIMESTAMP_NTZ, load_date DATE) "
         f"USING parquet PARTITIONED BY (load_date) LOCATION '{home.rstrip('/')}-rejected'"
     )
-    headless = [
-        (h["path"], "missing headers: " + ", ".join(missing))
-        for h in headers
-        if h["sample_row_count"] and (missing := [name for name in S.FEED_HEADERS if name not in h["header"]])
-    ]
-    reasons = spark.createDataFrame(headless, "path string, reason string").unionByName(
+    missing = F.array_except(F.array(*map(F.lit, S.FEED_HEADERS)), "header")
+    headless = files.where(F.col("has_lines") & (F.size(missing) > 0)).select(
+        "path", F.concat(F.lit("missing headers: "), F.array_join(missing, ", ")).alias("reason")
+    )
+    reasons = headless.unionByName(
         bad.select("path", F.concat(F.col("bad_lines").cast("string"), F.lit(" lines with cells that don't parse or fit")).alias("reason"))
     )
     stamped = reasons.withColumn("rejected_at", F.lit(clock).cast(T.TimestampNTZType()))
@@ -156,12 +153,11 @@ def load_all_dates(
     configure(spark)
     stamp = clock.strftime("%Y%m%dT%H%M%S")
     done = _committed(spark, progress, stamp)
-    # One listing and one header read for the whole landing (a row per file).
-    headers = file_headers(spark, landing_root).collect()
-    for day in sorted({h["load_date"] for h in headers}):
+    landed = landing_inventory(spark, landing_root).select("load_date").distinct()
+    for day in sorted(row.load_date for row in landed.collect()):
         if day in done:
             continue
-        load_staging_date(spark, landing_root, day, clock, staging_db, headers)
+        load_staging_date(spark, landing_root, day, clock, staging_db)
         spark.createDataFrame([(day, stamp)], "load_date date, run string").write.mode("overwrite").parquet(
             f"{progress.rstrip('/')}/run={stamp}/load_date={day.isoformat()}"
         )

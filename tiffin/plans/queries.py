@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import schema as S
-from tiffin.operators import approx, feed, marts, models, quality, reports, staging, warehouse
+from tiffin.operators import approx, collation, feed, marts, models, quality, reports, staging, warehouse
 from tiffin.plans.warehouse_build import DEFAULT_RUN_CLOCK, build
 from tiffin.session import configure
 from tiffin.sources import tables
@@ -204,6 +204,11 @@ def kpi_restaurant_branch_count(spark: SparkSession, folder: str) -> DataFrame:
     return marts.branch_count(build(spark, folder).dim_restaurant)
 
 
+def collation_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of dimensions and marts that change when text is compared without case and trailing spaces."""
+    return collation.collation_differences(build(spark, folder).staging)
+
+
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     w = build(spark, folder)
     return marts.reconciliation(w.fact, w.dim_restaurant)

@@ -10,6 +10,7 @@ URI works: local paths, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,15 +59,17 @@ def _copy_batches(root: str):
                 src_fs, src = _fs(row.source_uri)
                 target = _join(root, row.path)
                 dst_fs, dst = _fs(target)
-                dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                size = 0
-                with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(dst) as writer:
+                folder, _, name = dst.rpartition("/")
+                dst_fs.create_dir(folder, recursive=True)
+                size, part = 0, f"{folder}/.{name}-{uuid.uuid4().hex[:8]}"
+                with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(part) as writer:
                     while True:
                         chunk = reader.read(_CHUNK)
                         if not chunk:
                             break
                         writer.write(chunk)
                         size += len(chunk)
+                dst_fs.move(part, dst)
                 out.append((row.path, row.load_date, row.feed_file_id, size))
             yield pd.DataFrame(out, columns=["path", "load_date", "feed_file_id", "size_bytes"])
 
@@ -82,7 +85,8 @@ def land_uploads(uploads: DataFrame, root: str) -> DataFrame:
     ties by larger ``feed_file_id`` last, each replacing the file at its
     path; a zero-byte upload is rejected and leaves the path as it was.  The
     final state is therefore the newest non-empty upload of each path, which
-    is what gets copied; rerunning lands the same files.  The copy runs
+    is what gets copied; rerunning lands the same files.  A copy gets its name
+    only once it is complete; until then the old file stays.  The copy runs
     when this is called; the result lists the landing as it then is, with
     sizes read back from the files.
     """
