@@ -83,6 +83,16 @@ def blank_to_null(order_feed: DataFrame) -> DataFrame:
     return order_feed.select(*LINE_KEY, *[P.blank_to_null(F.col(c)).alias(c) for c in S.OPTIONAL_COLUMNS])
 
 
+def spread_out(order_feed: DataFrame) -> DataFrame:
+    """``order_feed``, dealt out to all cores if it comes from fewer files than there are cores.
+
+    A file with a single row group is read by one task, which would then parse
+    all of its lines.  With many files the lines stay where they are read.
+    """
+    cores = order_feed.sparkSession.sparkContext.defaultParallelism
+    return order_feed.hint("rebalance") if len(order_feed.inputFiles()) < cores else order_feed
+
+
 def parsed_lines(order_feed: DataFrame) -> DataFrame:
     """Feed lines with typed amounts, distance and order time plus ``<col>__bad`` flags."""
     keep = [c for c in order_feed.columns if c not in P.PARSED_COLUMNS]
@@ -98,7 +108,7 @@ def _bad_names(flags: list[tuple[str, Column]]) -> Column:
 
 def parse_amounts(order_feed: DataFrame) -> DataFrame:
     """The twelve numeric columns as decimals, with the names of unparseable cells."""
-    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    parsed = parsed_lines(spread_out(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at")))
     return parsed.select(
         *LINE_KEY,
         *S.AMOUNT_COLUMNS,
@@ -107,12 +117,12 @@ def parse_amounts(order_feed: DataFrame) -> DataFrame:
 
 
 def parse_distance_km(order_feed: DataFrame) -> DataFrame:
-    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    parsed = parsed_lines(spread_out(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at")))
     return parsed.select(*LINE_KEY, F.col("distance").alias("distance_km"), F.col("distance__bad").alias("bad"))
 
 
 def parse_order_timestamp(order_feed: DataFrame) -> DataFrame:
-    parsed = parsed_lines(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at"))
+    parsed = parsed_lines(spread_out(order_feed.select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at")))
     return parsed.select(*LINE_KEY, "order_placed_at", F.col("order_placed_at__bad").alias("bad"))
 
 
@@ -164,7 +174,7 @@ def line_error_flag(parsed: DataFrame) -> Column:
 
 def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Every cell that makes its file fail to load, with the reason."""
-    raw = order_feed.select(
+    raw = spread_out(order_feed).select(
         *LINE_KEY,
         *[F.col(c).alias(f"{c}__raw") for c in P.PARSED_COLUMNS],
         *S.AMOUNT_COLUMNS,

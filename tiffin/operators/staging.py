@@ -63,7 +63,7 @@ def loaded_rows(
     )
     if load_date is not None:
         landing = landing.filter(F.col("load_date") == F.lit(load_date))
-    lines = order_feed.join(landing.select("feed_file_id", "path", "load_date"), "feed_file_id")
+    lines = feed.spread_out(order_feed).join(landing.select("feed_file_id", "path", "load_date"), "feed_file_id")
     parsed = feed.parsed_lines(lines)
     flagged = parsed.withColumn(
         "_bad", feed.line_error_flag(parsed) | (F.char_length(F.col("path")) > F.lit(S.SOURCE_FILE_MAX_LEN))
