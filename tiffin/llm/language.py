@@ -1,29 +1,33 @@
-"""The language of documents, by character models with Kneser-Ney smoothing.
-
-Each language has a model of the next character given the three before it.
-The probabilities of all sequences that occur in some language are stored in
-one array, sorted by sequence; others fall back to shorter sequences.  A text
-has the language whose model gives the lowest cross-entropy per character.
+"""The language of documents, by character models with interpolated Kneser-Ney smoothing.
+
+Each language has a model of the next character given the three before it.  Spark
+counts the sequences of all texts and smooths them: a sequence keeps its
+discounted share, and what its context leaves goes to shorter sequences, which
+count the characters they follow.  The shares are written to the shared folder as
+arrays sorted by a hash of the sequence, where scoring tasks read them.  A text has
+the language whose model gives the lowest cross-entropy per character.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.texts import pieces
+from tiffin.llm.texts import mix, pieces
+from tiffin.session import new_run_dir
+from tiffin.sources.landing import _fs
 
-#: Characters fall into 32 classes: no letter, a to z, and five for all others.
-BITS = 5
 ORDER = 4
 DISCOUNT = 0.75
+#: Share of the rest that goes to each character a language doesn't have.
+UNSEEN = 2.0**-16
 #: One in so many training texts is kept from the models that the confidence is calibrated with.
 CALIBRATION_FOLDS = 5
 #: Factors that the calibration chooses from.
@@ -32,121 +36,185 @@ SCALES = 2.0 ** np.arange(-4, 6)
 SURE = 0.9
 UNKNOWN = "und"
 
-_CLASS = np.zeros(1 << 16, np.uint8)
-_CLASS[ord("a") : ord("z") + 1] = np.arange(1, 27)
-for _code in range(128, 1 << 16):
-    if chr(_code).isalpha():
-        _CLASS[_code] = 27 + _code * 2654435761 % 2**32 % 5
+_BETWEEN = " " * (ORDER - 1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def letters_only(text: Column) -> Column:
+    """Lower-case letters and their marks in any script, with one space for all that lies between words."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+
+
+def _key(characters: list[np.ndarray], kind: int) -> np.ndarray:
+    """A hash of sequences, given their first, second, ... characters."""
+    key = mix(np.full(len(characters[0]) if characters else 1, np.uint64(kind + 1) << np.uint64(32)))
+    for character in characters:
+        key = (key + character) * _STEP
+        key ^= key >> np.uint64(29)
+    return mix(key)
+
+
+@dataclass
+class Sequences:
+    """The sequences at all characters of some texts: ``text`` and ``which`` (a column of ``distinct``) at each."""
 
+    text: np.ndarray
+    which: np.ndarray
+    distinct: np.ndarray
 
-def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the last four character classes at every character; runs of other characters count once."""
-    joined = np.frombuffer("\n".join(["", *texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    code = _CLASS[np.minimum(joined, 0xFFFF)].astype(np.int32)
-    lengths = np.array([len(t.lower()) + 1 for t in texts])
-    text = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    code = code[: len(text) + 1]
-    keep = (code[1:] > 0) | (code[:-1] > 0)
-    code, text = code[1:][keep], text[keep]
-    key = code.copy()
-    for back in range(1, ORDER):
-        key[back:] |= code[:-back] << (BITS * back)
-    return text, key
+    @classmethod
+    def of(cls, texts: list[str]) -> Sequences:
+        joined = _BETWEEN + "".join(text + _BETWEEN for text in texts)
+        code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + len(_BETWEEN) for t in texts])
+        at = len(_BETWEEN) + np.flatnonzero((code[len(_BETWEEN) :] != 32) | (code[len(_BETWEEN) - 1 : -1] != 32))
+        back = [code[at - i] for i in reversed(range(ORDER))]
+        _, first, which = np.unique(_key(back, 0), return_index=True, return_inverse=True)
+        return cls(text[at - len(_BETWEEN)], which, np.array([c[first] for c in back]))
 
 
 def count_sequences(documents: DataFrame) -> DataFrame:
-    """How often each sequence occurs in each language: lang, key and n, over all given rows."""
+    """How often each sequence of characters occurs in each language: lang, sequence and n, over all given rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(1 << BITS * ORDER, np.int64))
         for piece in pieces(batches, 1):
             by_language = defaultdict(list)
             for lang, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
                 by_language[lang].append(text)
             for lang, texts in by_language.items():
-                counts[lang] += np.bincount(_sequences(texts)[1], minlength=1 << BITS * ORDER)
-        for lang, n in counts.items():
-            key = np.flatnonzero(n)
-            columns = [pa.array([lang] * len(key), pa.string()), pa.array(key), pa.array(n[key])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "key", "n"])
-
-    rows = documents.select("lang", "text").mapInArrow(run, "lang string, key bigint, n bigint")
-    return rows.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-
-
-def _smoothed(n: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interpolated probabilities of all sequences of ``order`` classes, and what each context leaves to shorter ones."""
-    table = n.reshape(-1, 1 << BITS).astype(float)
-    if order == 1:
-        total = table.sum() + 1
-        return (table + 1 / (1 << BITS)) / total, np.ones(1)
-    continued = (n.reshape(1 << BITS, -1) > 0).sum(axis=0)  # distinct classes before each shorter sequence
-    shorter, _ = _smoothed(continued, order - 1)
-    total = table.sum(axis=1, keepdims=True)
-    rest = np.where(total > 0, DISCOUNT * (table > 0).sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-    lower = np.tile(shorter.reshape(-1, 1 << BITS), (len(table) // (shorter.size >> BITS), 1))
-    return np.maximum(table - DISCOUNT, 0) / np.maximum(total, 1) + rest * lower, rest[:, 0]
+                found = Sequences.of(texts)
+                joined = found.distinct.T.astype(np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+                names = [joined[i : i + ORDER] for i in range(0, len(joined), ORDER)]
+                counts = np.bincount(found.which, minlength=len(names))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names), pa.string()), pa.array(names, pa.string()), pa.array(counts)], ["lang", "sequence", "n"])
+
+    rows = documents.select("lang", letters_only(F.col("text"))).mapInArrow(run, "lang string, sequence string, n bigint")
+    return rows.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
+
+
+def smoothed(counts: DataFrame) -> DataFrame:
+    """The shares of all sequences: lang, length, is_context, sequence and share.
+
+    A character follows a context with the share of both together, plus the share
+    that the context leaves times its probability after the context without its first
+    character.
+    """
+    shares = None
+    for length in range(ORDER, 0, -1):
+        context = F.substring("sequence", 1, length - 1)
+        contexts = counts.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        own = counts.withColumn("context", context).join(contexts, ["lang", "context"])
+        found = own.select("lang", F.lit(False).alias("is_context"), "sequence", ((F.col("n") - DISCOUNT) / F.col("total")).alias("share")).unionByName(
+            contexts.select("lang", F.lit(True).alias("is_context"), F.col("context").alias("sequence"), (DISCOUNT * F.col("kinds") / F.col("total")).alias("share"))
+        )
+        found = found.withColumn("length", F.lit(length))
+        shares = found if shares is None else shares.unionByName(found)
+        if length > 1:
+            counts = counts.groupBy("lang", F.substring("sequence", 2, length - 1).alias("sequence")).agg(F.count("*").alias("n"))
+    return shares
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace sequences by their keys."""
+    for batch in batches:
+        length, is_context = (np.asarray(batch.column(i)) for i in (1, 2))
+        keys, sequences = np.zeros(batch.num_rows, np.uint64), np.array(batch.column(3).to_pylist(), object)
+        for n in range(1, ORDER + 1):
+            for context in (False, True):
+                here = np.flatnonzero((length == n) & (is_context == context))
+                size = n - context
+                code = np.frombuffer("".join(sequences[here]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+                if len(here):
+                    keys[here] = _key(list(code.reshape(-1, size).T) if size else [], 2 * n + context)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys.view(np.int64)), batch.column(4)], ["lang", "key", "share"])
 
 
 @dataclass
-class Models:
-    """Languages, sorted sequences with a row of log-probabilities each, and those that all other sequences fall back to."""
+class Tables:
+    """The models as a task reads them: sorted keys and their shares by language."""
 
-    languages: list[str]
-    keys: np.ndarray
-    known: np.ndarray
-    rest: np.ndarray
-    shorter: np.ndarray
-    scale: float = 1.0
+    keys: list[np.ndarray]
+    shares: list[np.ndarray]
 
     @classmethod
-    def of(cls, languages: list[str], lang: np.ndarray, key: np.ndarray, n: np.ndarray) -> Models:
-        keys = np.unique(key).astype(np.int32)
-        known, rest, shorter = [], [], []
+    def read(cls, folder: str, languages: list[str]) -> Tables:
+        keys, shares = [], []
         for i in range(len(languages)):
-            counts = np.bincount(key[lang == i], n[lang == i], 1 << BITS * ORDER)
-            full, left = _smoothed(counts, ORDER)
-            continued = (counts.reshape(1 << BITS, -1) > 0).sum(axis=0)
-            known.append(np.log(full.ravel()[keys]))
-            rest.append(np.log(left))
-            shorter.append(np.log(_smoothed(continued, ORDER - 1)[0].ravel()))
-        stack = lambda x: np.array(x, np.float32).reshape(len(languages), -1)
-        return cls(languages, keys, stack(known), stack(rest), stack(shorter))
+            filesystem, path = _fs(f"{folder}/number={i}")
+            table = pq.read_table(path, columns=["key", "share"], filesystem=filesystem, partitioning=None)
+            key = table["key"].to_numpy()
+            order = np.argsort(key, kind="stable")  # each file is sorted, so this only merges them
+            keys.append(key[order])
+            shares.append(table["share"].to_numpy()[order])
+        return cls(keys, shares)
+
+    def _share(self, i: int, key: np.ndarray, otherwise: float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys[i], key), len(self.keys[i]) - 1)
+        return np.where(self.keys[i][at] == key, self.shares[i][at], otherwise)
+
+    def probabilities(self, distinct: np.ndarray) -> np.ndarray:
+        """The probability of the last character of each sequence after the others, for each language."""
+        found = np.full((len(self.keys), distinct.shape[1]), UNSEEN)
+        for length in range(1, ORDER + 1):
+            last = list(distinct[ORDER - length :])
+            own, context = (_key(x, kind).view(np.int64) for x, kind in ((last, 2 * length), (last[:-1], 2 * length + 1)))
+            for i in range(len(found)):
+                found[i] = self._share(i, own, 0.0) + self._share(i, context, 1.0) * found[i]
+        return found
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The cross-entropy of each text per character in each language, and its number of letters."""
-        text, key = _sequences(texts)
-        n = np.maximum(np.bincount(text, minlength=len(texts)), 1)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        other = np.flatnonzero(self.keys[at] != key)
-        out = np.zeros((len(texts), len(self.languages)))
-        for i in range(len(self.languages)):
-            score = self.known[i][at]
-            score[other] = self.rest[i][key[other] >> BITS] + self.shorter[i][key[other] & (1 << BITS * (ORDER - 1)) - 1]
-            out[:, i] = -np.bincount(text, score, len(texts)) / n
-        return out, np.bincount(text, (key & (1 << BITS) - 1) > 0, len(texts))
-
-    def probabilities(self, entropies: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """Calibrated: differences count more in longer texts, by the root of their length."""
-        score = -entropies * self.scale * np.sqrt(np.maximum(letters, 1))[:, None]
-        score = np.exp(score - score.max(axis=1, keepdims=True))
-        return score / score.sum(axis=1, keepdims=True)
+        found = Sequences.of(texts)
+        n = np.maximum(np.bincount(found.text, minlength=len(texts)), 1)
+        scores = np.log(self.probabilities(found.distinct))
+        sums = [np.bincount(found.text, score[found.which], len(texts)) for score in scores]
+        return -np.array(sums).T / n[:, None], np.array([len(text) - text.count(" ") for text in texts])
+
+
+@dataclass
+class Models:
+    """Where the tables of the models are, their languages, and how fast they get sure of a text."""
+
+    folder: str
+    languages: list[str]
+    scale: float = 1.0
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Models:
+        """Smooth ``counts`` and write the tables."""
+        folder = new_run_dir(counts.sparkSession, "languages")
+        counts.write.parquet(f"{folder}/counts")
+        counts = counts.sparkSession.read.parquet(f"{folder}/counts")
+        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+        shares = smoothed(counts).select("lang", "length", "is_context", "sequence", "share")
+        number = (F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1) if languages else F.lit(0)
+        hashed = shares.mapInArrow(_hashed, "lang string, key bigint, share double").withColumn("number", number)
+        hashed.select("key", "share", "number").repartition("number").sortWithinPartitions("number", "key").write.partitionBy("number").parquet(f"{folder}/shares")
+        return cls(f"{folder}/shares", languages)
+
+
+def confidence(entropies: np.ndarray, letters: np.ndarray, scale: float) -> np.ndarray:
+    """Calibrated probabilities: differences count more in longer texts, by the root of their length."""
+    score = -entropies * scale * np.sqrt(np.maximum(letters, 1))[:, None]
+    score = np.exp(score - score.max(axis=1, keepdims=True))
+    return score / score.sum(axis=1, keepdims=True)
 
 
 def _losses(documents: DataFrame, models: Models) -> dict[float, float]:
     """The logarithmic loss of the probabilities of all whole texts, summed up for each scale."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        losses = np.zeros(len(SCALES))
+        losses, tables = np.zeros(len(SCALES)), None
         for piece in pieces(batches, 1):
-            entropies, letters = models.entropies(piece.column(1).to_pylist())
+            tables = tables or Tables.read(models.folder, models.languages)
+            entropies, letters = tables.entropies(piece.column(1).to_pylist())
             truth = np.array([models.languages.index(lang) for lang in piece.column(0).to_pylist()])
             for i, scale in enumerate(SCALES):
-                right = replace(models, scale=scale).probabilities(entropies, letters)[np.arange(len(truth)), truth]
+                right = confidence(entropies, letters, scale)[np.arange(len(truth)), truth]
                 losses[i] -= np.log(0.999 * right + 0.001 / len(models.languages)).sum()
         yield pa.RecordBatch.from_arrays([pa.array(SCALES), pa.array(losses)], ["scale", "loss"])
 
-    scored = documents.select("lang", "text").mapInArrow(run, "scale double, loss double")
+    scored = documents.select("lang", letters_only(F.col("text"))).mapInArrow(run, "scale double, loss double")
     return {row.scale: row.loss for row in scored.groupBy("scale").agg(F.sum("loss").alias("loss")).collect()}
 
 
@@ -155,24 +223,16 @@ def train(documents: DataFrame) -> Models | None:
 
     All rows are counted.  The probabilities are calibrated on whole texts of
     one fold, scored by models of the other folds; equal texts are in the same
-    fold.  What reaches the driver is at most 2^20 numbers for each language
-    and each of the two parts, and a sum for each scale.
+    fold.  The driver gets only the names of the languages and a sum for each scale.
     """
     usable = documents.where("lang is not null and text is not null")
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    seen, unseen = count_sequences(usable.where(~held_out)).toArrow(), count_sequences(usable.where(held_out)).toArrow()
-    languages = sorted({*seen["lang"].unique().to_pylist(), *unseen["lang"].unique().to_pylist()})
-    if not languages:
+    models = Models.of(count_sequences(usable))
+    if not models.languages:
         return None
-
-    def of(counts: pa.Table) -> Models:
-        lang = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-        return Models.of(languages, lang, counts["key"].to_numpy(), counts["n"].to_numpy())
-
-    models = of(pa.concat_tables([seen, unseen]))
-    if seen.num_rows and unseen.num_rows:
-        known = usable.where(held_out & F.col("lang").isin(seen["lang"].unique().to_pylist()))
-        losses = _losses(known, of(seen))
+    seen = Models.of(count_sequences(usable.where(~held_out)))
+    if seen.languages:
+        losses = _losses(usable.where(held_out & F.col("lang").isin(seen.languages)), seen)
         models.scale = min(sorted(losses), key=losses.get, default=models.scale)
     return models
 
@@ -188,18 +248,19 @@ def detect_language(documents: DataFrame, models: Models | None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = None
         for piece in pieces(batches, 1):
             texts = [text or "" for text in piece.column(1).to_pylist()]
             lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if models:
-                entropies, letters = models.entropies(texts)
-                rare = [i for i in np.flatnonzero(letters == 0) if any(map(str.isalpha, texts[i]))]
-                letters[rare] = 1  # letters beyond the first 65,536 characters have no class
+                tables = tables or Tables.read(models.folder, models.languages)
+                entropies, letters = tables.entropies(texts)
                 best = entropies.argmin(axis=1)
-                score = models.probabilities(entropies, letters)[np.arange(len(texts)), best] * (letters > 0)
+                score = confidence(entropies, letters, models.scale)[np.arange(len(texts)), best] * (letters > 0)
                 lang = [models.languages[i] if n else UNKNOWN for i, n in zip(best, letters, strict=True)]
             columns = [piece.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(score >= SURE)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "sure"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, sure boolean")
+    text = F.when(F.col("text").rlike(r"\p{L}"), letters_only(F.col("text")))
+    return documents.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, sure boolean")
