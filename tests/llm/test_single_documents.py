@@ -170,3 +170,18 @@ def test_short_parts_of_the_text_stay_beside_long_ones():
     part = "A part of the page that has a sentence of its own, and a few more words to end it."
     assert main_text.main_text(f"<p>{part}</p><nav>Menu</nav><p>{long}</p>") == f"{part}\n{long.strip()}"
     assert main_text.main_text(f"<p>Home</p><nav>Menu</nav><p>{long}</p>") == long.strip()
+
+
+def test_comments_go_and_headers_of_articles_stay():
+    comments = "<p>A reader says much more than the article does, at great length.</p>" * 9
+    two = "<p>The first of two paragraphs.</p><p>And the second.</p>"
+    text = "The first of two paragraphs.\nAnd the second."
+    for opening in ('<div id="comments">', '<div class="comment-list">', '<div id="disqus_thread">'):
+        assert main_text.main_text(f"<article>{two}{opening}{comments}</div></article>") == text
+        assert main_text.main_text(f"<div>{two}</div>{opening}<article>{comments}</article></div>") == text
+    assert main_text.main_text(f"<article>{two}</article><article class='comment'>{comments}</article>") == text
+    assert main_text.main_text(f"<div class='comments-open'>{two}</div>") == text
+    short = "An article of no more than forty chars."
+    assert main_text.main_text(f"<p>{short}</p><section class='comments'>{comments}</section>") == short
+    header = "<header class='entry-header'><h1>Title</h1><p>Lead</p></header>"
+    assert main_text.main_text(f"<header>Site</header><article>{header}{two}</article>") == f"Title\nLead\n{text}"

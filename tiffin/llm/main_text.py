@@ -1,9 +1,9 @@
 """The main text of web pages, by the distribution of text over lines.
 
-Markup is stripped so that every block element is a line.  Menus, headers,
-footers, adverts, forms and the like are left out, unless only their names say
+Markup is stripped so that every block element is a line.  Menus, page
+headers, footers, forms and the like are left out, unless only their names say
 so and they hold much of the text; those that frame a page leave empty lines
-behind.  The text
+behind.  Adverts and reader comments are always left out.  The text
 lengths of a sliding window of lines then rise where the main text begins (a
 surge) and fall to nothing where it ends (a dive).  What stands in an article
 or main element is always main text.
@@ -51,8 +51,10 @@ NOT_MAIN = re.compile(
     re.IGNORECASE,
 )
 
-#: Names that tell what a layout has around the text, such as has-sidebar.
-LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|not|with|without)[_-]", re.IGNORECASE)
+#: Those of reader comments, adverts and cookie notices, which are left out however long they are.
+NEVER_MAIN = re.compile(r"(?:^|[_-])(?:ads?|adverts?|advertisement|comments?|consent|cookies?|disqus)(?:$|[_-])", re.IGNORECASE)
+#: Names that tell what a layout has around the text, or whether it is on, such as has-sidebar and comments-open.
+LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|not|with|without)[_-]|[_-](?:on|off|open|closed|enabled|disabled|active|count)$", re.IGNORECASE)
 #: An element with a name of NOT_MAIN is kept if it holds this share of the text that may be main text.
 LARGE_SHARE = 0.5
 
@@ -62,16 +64,17 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _SPACE = re.compile(r"\s+")
 
 
-def _named_otherwise(element: str, attributes: str) -> bool:
-    """Whether the names of an element say that it isn't main text.
+def _named(element: str, attributes: str, words: re.Pattern, in_article: bool) -> bool:
+    """Whether one of ``words`` in the names of an element says that it isn't main text.
 
     Ids of headings and sections are link targets made from their titles; one
-    counts only if it is a section's and nothing but a listed word.
+    counts only if it is a section's and nothing but a listed word.  The header of an
+    article is main text.
     """
     for kind, *values in _NAMES.findall(attributes):
         for name in "".join(values).split():
-            found = NOT_MAIN.search(name)
-            if not found or LAYOUT.search(name):
+            found = words.search(name)
+            if not found or LAYOUT.search(name) or (in_article and found[0].strip("_-").lower() == "header"):
                 continue
             if kind.lower() != "id" or not (element == "section" or re.fullmatch("h[1-6]", element)):
                 return True
@@ -99,6 +102,7 @@ def _lines(html: str) -> list[tuple[str, bool]]:
     html = _DROPPED.sub(" ", html)
     lines, parts = [], []
     skipped, depth, article = "", 0, 0  # the element being left out, its nesting, and how many articles are open
+    never = False  # whether it is left out with all articles in it
     inside, doubtful = [], []  # whether each line is in an article, and the lines of elements named otherwise
     opened = []  # such elements that are open: name, nesting and first line
 
@@ -128,14 +132,17 @@ def _lines(html: str) -> list[tuple[str, bool]]:
         if skipped:
             if name == skipped and not tag[3].endswith("/"):
                 depth += -1 if closing else 1
-            elif name in ("article", "main") or (closing and name == "body"):
+            elif (name in ("article", "main") and not never) or (closing and name == "body"):
                 depth = 0  # the element was never closed
             skipped = skipped if depth else ""
-            if skipped or name not in ("article", "main"):
+            if skipped or never or name not in ("article", "main"):
                 continue
         frame = name in ("html", "body", "article", "main")
-        otherwise = not closing and not frame and "=" in tag[3] and _named_otherwise(name, tag[3])
-        if not closing and (name in SKIPPED or (otherwise and name in INLINE)):
+        named = not closing and "=" in tag[3]
+        otherwise = named and not frame and _named(name, tag[3], NOT_MAIN, article > 0)
+        never = named and (not frame or name == "article") and _named(name, tag[3], NEVER_MAIN, article > 0)
+        left_out = name in SKIPPED and not (name == "header" and article)
+        if not closing and (left_out or never or (otherwise and name in INLINE)):
             if name not in INLINE:
                 end_line()
                 if name in FRAMING and not article:
