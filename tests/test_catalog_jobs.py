@@ -130,3 +130,39 @@ def test_refresh_switches_all_tables_at_once(spark, tmp_path, db, monkeypatch):
     }
     for name, mart in expected.items():
         assert sorted(map(tuple, spark.table(f"{db}.{name}").collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
+
+
+def test_good_lines_of_rejected_files_are_recovered_once(spark, tmp_path, db, monkeypatch):
+    pipeline.create_staging_table(spark, str(tmp_path / "tables"), db)
+    root = tmp_path / "landing"
+    upload(root, "good.csv", ["1", "2"])
+    upload(root, "bad.csv", ["3", "3", "4"])
+    with open(root / S.LANDING_PREFIX / f"load_date={DAY}" / "bad.csv", "a", newline="") as file:  # made-up lines that don't parse
+        cells = {"Order ID": "5", "Total": " 1,2x", "Distance": ">10km"}
+        csv.writer(file).writerow([cells.get(header, "") for header in S.FEED_HEADERS])
+    upload(root, "all_bad.csv", ["6"], Rating="4/5")
+    upload(root, "short.csv", ["7"], S.FEED_HEADERS[1:])
+    assert pipeline.load_staging_date(spark, str(root), DAY, CLOCK, db) == 2
+    before = spark.table(f"{db}.{pipeline.STAGING_TABLE}").collect()
+
+    later = CLOCK + dt.timedelta(days=1)
+    right = stg_ops.rows_from_scan
+    fails = F.raise_error(F.lit("stopped while writing")).cast("string")
+    monkeypatch.setattr(stg_ops, "rows_from_scan", lambda *given: right(*given).withColumn("review", fails))
+    with pytest.raises(Exception, match="stopped while writing"):
+        pipeline.recover_rejected_files(spark, str(root), later, db)
+    assert orders(spark, db) == ["1", "2"]
+    monkeypatch.undo()
+    for clock in (later, later + dt.timedelta(days=1)):
+        found = pipeline.recover_rejected_files(spark, str(root), clock, db)
+        assert orders(spark, db) == ["1", "2", "3", "3", "4"]
+        assert {r.loaded_at for r in found.where("order_id > 2").collect()} == {later}
+        kept = spark.table(f"{db}.{pipeline.STAGING_TABLE}").where(F.col("loaded_at") == F.lit(CLOCK)).collect()
+        assert sorted(map(str, kept)) == sorted(map(str, before))
+        bad = {r.order_id: r for r in spark.table(f"{db}.{pipeline.QUARANTINE_TABLE}").collect()}
+        assert set(bad) == {"5", "6"}
+        assert {(e.column_name, e.cell_value, e.reason) for e in bad["5"].errors} == {
+            ("total", " 1,2x", "amount"),
+            ("distance", ">10km", "distance"),
+        }
+        assert (bad["5"].total, bad["6"].rating) == (" 1,2x", "4/5")

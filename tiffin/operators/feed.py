@@ -172,20 +172,12 @@ def line_error_flag(parsed: DataFrame) -> Column:
     return out
 
 
-def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Every cell that makes its file fail to load, with the reason."""
-    raw = spread_out(order_feed).select(
-        *LINE_KEY,
-        *[F.col(c).alias(f"{c}__raw") for c in P.PARSED_COLUMNS],
-        *S.AMOUNT_COLUMNS,
-        "distance",
-        "order_placed_at",
-        *S.LENGTH_LIMITS,
-    )
-    # No row filter before the explode: a filter on parsed values would be
-    # pushed below the parsing projections and parse every cell twice; the
-    # explode of an empty error list already drops the good lines.
-    failing = parsed_lines(raw)
+def lines_with_errors(lines: DataFrame) -> DataFrame:
+    """Parsed lines with ``errors``: an array of column_name, cell_value and reason of each cell that fails.
+
+    It is NULL for good lines.  The cells of parsed columns are kept as written in ``<col>__raw``.
+    """
+    parsed = parsed_lines(lines.withColumns({f"{c}__raw": F.col(c) for c in P.PARSED_COLUMNS}))
 
     def err(column: str, value: Column, reason: str, flag: Column) -> Column:
         return F.when(
@@ -200,8 +192,18 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
         err(c, F.col(c), "length", F.coalesce(P.char_length(F.col(c)) > F.lit(limit), F.lit(False)))
         for c, limit in S.LENGTH_LIMITS.items()
     ]
-    cells = (
-        failing.select(*LINE_KEY, F.explode(F.when(line_error_flag(failing), F.array_compact(F.array(*errors)))).alias("e"))
+    return parsed.withColumn("errors", F.when(line_error_flag(parsed), F.array_compact(F.array(*errors))))
+
+
+def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Every cell that makes its file fail to load, with the reason."""
+    cells = spread_out(order_feed).select(*LINE_KEY, *S.AMOUNT_COLUMNS, "distance", "order_placed_at", *S.LENGTH_LIMITS)
+    # No row filter before the explode: a filter on parsed values would be
+    # pushed below the parsing projections and parse every cell twice; the
+    # explode of a missing error list already drops the good lines.
+    failing = (
+        lines_with_errors(cells)
+        .select(*LINE_KEY, F.explode("errors").alias("e"))
         .select(*LINE_KEY, "e.column_name", "e.cell_value", "e.reason")
     )
     long_paths = feed_files.filter(P.char_length(F.col("path")) > S.SOURCE_FILE_MAX_LEN).select("feed_file_id")
@@ -211,7 +213,7 @@ def feed_parse_errors(order_feed: DataFrame, feed_files: DataFrame) -> DataFrame
         F.lit(None).cast("string").alias("cell_value"),
         F.lit("length").alias("reason"),
     )
-    return cells.unionByName(paths)
+    return failing.unionByName(paths)
 
 
 def exact_duplicate_feed_lines(order_feed: DataFrame) -> DataFrame:

@@ -357,3 +357,77 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     counts = tagged.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active_customers"))
     return counts.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "active_customers", "cohort_size")
+
+
+def unusual_demand_days(fact: DataFrame, dim_r: DataFrame) -> DataFrame:
+    """Days on which a restaurant had far fewer or more orders than on the four same weekdays before.
+
+    The usual number is the median of those four days.  A day is unusual if it
+    is off by more than three times the square root of that number (or of one).
+    Restaurants count from four weeks after their first order.  Every daily count
+    is added to its own day and to the four days that compare with it, so days
+    without orders need no calendar: only those that some order bears on appear.
+    """
+    orders = fact.where("order_placed_at is not null").select("restaurant_key", "order_id", "order_placed_at").distinct()
+    daily = orders.groupBy("restaurant_key", F.to_date("order_placed_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    since = F.min("day").over(Window.partitionBy("restaurant_key"))
+    weeks = F.explode(F.array(*map(F.lit, range(5))))
+    compared = daily.select("restaurant_key", "day", "n", since.alias("since"), weeks.alias("week"))
+    before = [F.sum(F.when(F.col("week") == i, F.col("n")).otherwise(0)) for i in range(1, 5)]
+    days = (
+        compared.groupBy("restaurant_key", "since", F.date_add("day", F.col("week") * 7).alias("order_date"))
+        .agg(
+            F.sum(F.when(F.col("week") == 0, F.col("n")).otherwise(0)).alias("order_count"),
+            (sum(before[1:], before[0]) - F.greatest(*before) - F.least(*before)).alias("twice_usual"),
+        )
+        .where((F.col("order_date") >= F.date_add("since", 28)) & (F.col("order_date") <= daily.agg(F.max("day")).scalar()))
+    )
+    off = 2 * F.col("order_count") - F.col("twice_usual")
+    return (
+        days.where(off * off > 18 * F.greatest("twice_usual", F.lit(2)))
+        .join(dim_r.select("restaurant_key", "restaurant_id"), "restaurant_key")
+        .select("restaurant_id", "order_date", "order_count", (F.col("twice_usual") / F.lit(2)).cast("decimal(20,1)").alias("usual_orders"))
+    )
+
+
+def rejected_order_followup(fact: DataFrame, dim_r: DataFrame, dim_c: DataFrame, minutes: int = 120) -> DataFrame:
+    """What customers did within ``minutes`` after a restaurant rejected their order, and the amounts lost.
+
+    Orders without a named customer are left out.  Time is cut into spans of
+    ``minutes``; accepted orders count in their own span and the one before,
+    so that a customer with very many orders is dealt out over spans.
+    """
+    nameless = dim_c.where("trim(customer_id) = ''").select("customer_key")
+    orders = (
+        fact.where("order_placed_at is not null")
+        .join(nameless, "customer_key", "left_anti")
+        .groupBy("restaurant_key", "customer_key", "order_id", "order_placed_at")
+        .agg(
+            F.coalesce(F.bool_or(F.col("order_status") == "Rejected"), F.lit(False)).alias("rejected"),
+            F.max("total_amount").alias("amount"),
+        )
+        .withColumn("at", F.unix_micros(F.col("order_placed_at").cast("timestamp")))
+    )
+    length = minutes * 60_000_000
+    span = F.floor(F.col("at") / F.lit(length))
+    spans = orders.withColumn("span", F.explode(F.when(F.col("rejected"), F.array(span)).otherwise(F.array(span, span - 1))))
+    accepted = F.when(~F.col("rejected"), F.col("at"))
+
+    def soon(*keys: str) -> Column:
+        later = Window.partitionBy("customer_key", "span", *keys).orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.min(accepted).over(later) - F.col("at") <= length, F.lit(False))
+
+    outcomes = spans.withColumns({"here": soon("restaurant_key"), "anywhere": soon()}).where("rejected")
+    lost = F.when(~F.col("here"), F.col("amount"))
+    return (
+        outcomes.groupBy("restaurant_key")
+        .agg(
+            F.count(F.lit(1)).alias("rejected_orders"),
+            count_where(F.col("here")).alias("reordered_here"),
+            count_where(~F.col("here") & F.col("anywhere")).alias("reordered_elsewhere"),
+            count_where(~F.col("anywhere")).alias("not_reordered"),
+            F.coalesce(F.sum(lost), F.lit(0)).cast("decimal(22,2)").alias("lost_amount"),
+        )
+        .join(dim_r.select("restaurant_key", "restaurant_id"), "restaurant_key")
+        .select("restaurant_id", "rejected_orders", "reordered_here", "reordered_elsewhere", "not_reordered", "lost_amount")
+    )

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin import schema as S
+from tiffin.operators import feed
 from tiffin.operators import staging as stg_ops
 from tiffin.plans.warehouse_versions import STAGING_TABLE, ddl_columns
 from tiffin.session import configure, new_run_dir
@@ -37,6 +38,8 @@ from tiffin.sources.csv_ranges import landed_lines
 from tiffin.sources.landing import landing_inventory
 
 REJECTED_TABLE = "rejected_files"
+QUARANTINE_TABLE = "quarantined_lines"
+MISSING_HEADERS = "missing headers: "
 
 def create_staging_table(spark: SparkSession, location: str, staging_db: str = "staging") -> DataFrame:
     """Create the staging namespace and table if absent; widen legacy columns.
@@ -124,7 +127,7 @@ def load_staging_date(
     )
     missing = F.array_except(F.array(*map(F.lit, S.FEED_HEADERS)), "header")
     headless = files.where(F.col("has_lines") & (F.size(missing) > 0)).select(
-        "path", F.concat(F.lit("missing headers: "), F.array_join(missing, ", ")).alias("reason")
+        "path", F.concat(F.lit(MISSING_HEADERS), F.array_join(missing, ", ")).alias("reason")
     )
     reasons = headless.unionByName(
         bad.select("path", F.concat(F.col("bad_lines").cast("string"), F.lit(" lines with cells that don't parse or fit")).alias("reason"))
@@ -166,6 +169,48 @@ def load_all_dates(
     return spark.table(f"{staging_db}.{STAGING_TABLE}").select(*S.STAGING_COLUMNS)
 
 
+def recover_rejected_files(spark: SparkSession, landing_root: str, clock: dt.datetime, staging_db: str = "staging") -> DataFrame:
+    """Load the good lines of files that were rejected for cells that don't parse or fit.
+
+    Their other lines go to the table ``quarantined_lines``: path, the cells as
+    written, and the failing columns with reasons.  Files without a required
+    header stay rejected.  The good lines of a date's files join its earlier rows
+    in one switch.  Files that already have rows in staging are left alone, so a
+    second run adds nothing, and a stopped one can be repeated.  Load a date
+    again first if its files have changed since.  Returns the staging table.
+    """
+    configure(spark)
+    staging, quarantine = f"{staging_db}.{STAGING_TABLE}", f"{staging_db}.{QUARANTINE_TABLE}"
+    home = spark.sql(f"DESCRIBE TABLE EXTENDED {staging}").filter("col_name = 'Location'").first()["data_type"]
+    cells = ", ".join(f"`{name}` STRING" for name in S.FEED_NAMES)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quarantine} (path STRING, {cells}, errors ARRAY<STRUCT<column_name: STRING, cell_value: STRING, "
+        f"reason: STRING>>, quarantined_at TIMESTAMP_NTZ, load_date DATE) "
+        f"USING parquet PARTITIONED BY (load_date) LOCATION '{home.rstrip('/')}-quarantined'"
+    )
+    rejected = spark.table(f"{staging_db}.{REJECTED_TABLE}").where(~F.startswith("reason", F.lit(MISSING_HEADERS)))
+    loaded = spark.table(staging).select("load_date", F.col("source_file_name").alias("path")).distinct()
+    still_out = rejected.join(loaded, ["load_date", "path"], "left_anti")
+    long_path = F.struct(F.lit("source_file_name").alias("column_name"), F.col("path").alias("cell_value"), F.lit("length").alias("reason"))
+    for day in sorted(row.load_date for row in still_out.select("load_date").distinct().collect()):
+        of_day = F.col("load_date") == F.lit(day)
+        lines, _ = landed_lines(spark, landing_root, day)
+        folder = new_run_dir(spark, f"recovered-{day.isoformat()}") + "/lines"
+        feed.lines_with_errors(lines.join(rejected.where(of_day), "path", "left_semi")).withColumn(
+            "errors", F.when(F.char_length("path") > S.SOURCE_FILE_MAX_LEN, F.array(long_path)).otherwise(F.col("errors"))
+        ).write.parquet(folder)
+        checked = spark.read.parquet(folder)
+        written = [F.col(f"{name}__raw" if f"{name}__raw" in checked.columns else name).alias(name) for name in S.FEED_NAMES]
+        bad = checked.where("errors is not null").select(
+            "path", *written, "errors", F.lit(clock).cast(T.TimestampNTZType()).alias("quarantined_at")
+        )
+        replace_partition(spark, bad, day, quarantine)
+        good = stg_ops.rows_from_scan(checked.where("errors is null"), loaded.where(of_day), day, clock)
+        earlier = spark.table(staging).where(of_day).select(*S.STAGING_COLUMNS)
+        replace_partition(spark, earlier.unionByName(good), day, staging)
+    return spark.table(staging).select(*S.STAGING_COLUMNS)
+
+
 def _committed(spark: SparkSession, progress: str, stamp: str) -> set[dt.date]:
     from pyarrow import fs as pafs
 

@@ -278,6 +278,14 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_cohort_retention(build(spark, folder).fact)
 
 
+def unusual_demand_days(spark: SparkSession, folder: str) -> DataFrame:
+    w = build(spark, folder)
+    return reports.unusual_demand_days(w.fact, w.dim_restaurant)
+
+
+def rejected_order_followup(spark: SparkSession, folder: str) -> DataFrame:
+    w = build(spark, folder)
+    return reports.rejected_order_followup(w.fact, w.dim_restaurant, w.dim_customer)
 
 
 # Distribution summaries ---------------------------------------------------
@@ -320,6 +328,11 @@ def restaurant_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.restaurant_segments(w.fact, w.dim_restaurant)
 
 
+def fair_restaurant_wait(spark: SparkSession, folder: str) -> DataFrame:
+    w = build(spark, folder)
+    return models.fair_restaurant_wait(w.fact, w.dim_restaurant)
+
+
 def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.hourly_demand_forecast(build(spark, folder).fact)
 
