@@ -2,6 +2,12 @@
 
 Each stage takes the session, the documents that the stage before has kept,
 and the folder of the corpus tables.  ``run`` applies them to all documents.
+
+``documents`` needs doc_id, text and source; all further columns, whatever
+their names, are carried along.  Documents with a null or empty text are
+near-duplicates of one another; the one that stays adds no words to the mix.  A null doc_id comes before all others.  Without documents, every stage
+returns an empty table; without labels or benchmark items, nothing is toxic or
+leaked.
 """
 
 from __future__ import annotations
@@ -14,22 +20,28 @@ from tiffin.session import configure, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifiers accept."""
+    """Documents that the toxicity classifiers accept; repeated rows stay repeated."""
     return toxicity.without_toxic(docs, tables.toxicity_labels(spark, sf_dir), tables.TOXICITY_CATEGORIES)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without later copies of line runs; those of which nothing is left go."""
+    """Documents without later copies of line runs; those of which nothing is left go.
+
+    Where there is a column n_chars, it gets the length of texts that were cut.
+    Repeated rows are one document and stay repeated.
+    """
     configure(spark)
-    names = [name for name in docs.columns if name != "n_chars"]
-    cut = line_dedup.dedup_lines(docs.select(*(f"`{name}`" for name in names), F.col("n_chars").alias("old_chars")))
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("old_chars"))
-    left = cut.where("n_removed = 0 or trim(text) <> ''").withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return left.select(*(f"`{name}`" for name in docs.columns))
+    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("others")
+    cut = line_dedup.dedup_lines(docs.select("doc_id", "text", others)).where("n_removed = 0 or trim(text) <> ''")
+    columns = {name: F.col("text") if name == "text" else F.col(f"others.`{name}`") for name in docs.columns}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """The first document, by doc_id, of each group of near-duplicates; of repeated rows, one."""
     configure(spark)
     return simhash.without_near_duplicates(docs).select(*(f"`{name}`" for name in docs.columns))
 
@@ -40,7 +52,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix, with the number of copies that it takes of each."""
+    """Documents of the mix, with the number of copies that it takes of each (replacing a column copies)."""
     configure(spark)
     return mixing.mixed(docs)
 
