@@ -132,6 +132,19 @@ def test_near_duplicates_by_shared_word_runs(documents, odd_rows, monkeypatch):
         assert sorted((key(r), -1 if r[1] is None else r[1], r[2]) for r in found) == expected
 
 
+def test_shared_boilerplate_makes_no_candidates(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10**6, n))
+    menu = text(120)
+    pages = [f"{menu} {text(80)}" for _ in range(600)]  # made up; any two have a similarity of 0.4
+    copies = [f"{pages[0]} {text(n)}" for n in range(1, 9)]
+    texts = spark.createDataFrame(list(enumerate(pages + copies)), "node bigint, text string")
+    for size in (minhash.BAND_TEXTS, 5):
+        monkeypatch.setattr(minhash, "BAND_TEXTS", size)
+        found = {r.node: r.component for r in minhash._candidates(texts, 0.8).collect()}
+        assert found == dict.fromkeys([0, *range(600, 608)], 0)
+
+
 def test_benchmark_overlap(documents, odd_rows, spark):
     items = [(1, odd_rows[47][1]), (2, odd_rows[5][1]), (3, "W7 w8,w9"), (4, None), (5, "!"), (10, odd_rows[47][1]), (None, "one")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

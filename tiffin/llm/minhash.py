@@ -6,15 +6,18 @@ numbers.  The fingerprint has 16 bits of a hash of the least number under each p
 share of equal places in two fingerprints estimates the Jaccard similarity of
 the two sets.
 
-Near-duplicates are found by bands of the fingerprint: texts that agree in all
-places of some band are candidates, and only those whose sets are similar
-enough themselves are linked.
+Near-duplicates are found by bands of the fingerprint.  Texts that agree in all
+places of some band are candidates if their whole fingerprints agree well too;
+pages that share no more than their menus do not.  Candidates are linked if
+their sets are similar enough themselves.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ BYTES_AT_ONCE = 1 << 18
 SIMILARITY = 0.8
 #: Places in a band.  Texts of similarity 0.8 share one of the 25 bands in all but 5 of 100,000 cases.
 BAND_PLACES = 5
+#: Texts of one band that a task holds at once.
+BAND_TEXTS = 50_000
 #: Texts, and runs of words in them, that are compared with each other at once.
 TILE_TEXTS = 1_000
 TILE_SHINGLES = 4_000_000
@@ -228,21 +233,70 @@ def _linked(near: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """node and component of all texts that bands connect with others; ``texts`` has node and text."""
+def _alike(key: np.ndarray, prints: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows of equal (sorted) keys whose prints agree in ``least`` places or more."""
+    group = at = np.arange(len(key))
+    left, right = [at[:0]], [at[:0]]
+    for shift in range(1, len(key)):  # rows that lie 1, 2, ... apart
+        at = at[at + shift < len(key)]
+        at = at[key[at] == key[at + shift]]
+        if not len(at):
+            break
+        apart = at[group[at] != group[at + shift]]
+        near = apart[(prints[apart] == prints[apart + shift]).sum(axis=1) >= least]
+        if len(near):
+            left.append(near)
+            right.append(near + shift)
+            a, b = group[near], group[near + shift]
+            joined = np.arange(len(key))
+            joined[np.maximum(a, b)] = np.minimum(a, b)
+            group = joined[joined][group]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """node and component of all texts that are likely to have near-duplicates; ``texts`` has node and text.
+
+    Two texts of a band are connected if their fingerprints agree in as many
+    places as those of similar texts do in all but 3 of 100,000 cases.
+    """
+    least = math.floor(PERMUTATIONS * similarity - 4 * math.sqrt(PERMUTATIONS * similarity * (1 - similarity)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, 1):
-            bands = _bands(signatures(encoded(piece.column(1))))
+            found = signatures(encoded(piece.column(1)))
+            bands = _bands(found)
             starts = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1])
             column = pa.ListArray.from_arrays(starts, pa.array(bands.ravel()))
-            yield pa.RecordBatch.from_arrays([piece.column(0), column], ["node", "bands"])
-
-    found = texts.select("node", "text").mapInArrow(run, "node bigint, bands array<bigint>")
-    distinct = found.groupBy("node").agg(F.first("bands").alias("bands")).checkpoint()
+            prints = pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())  # 8 bits of each place
+            yield pa.RecordBatch.from_arrays([piece.column(0), column, prints], ["node", "bands", "print"])
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, node, prints = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PERMUTATIONS), np.uint8)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                key = np.concatenate([key, np.asarray(batch.column(0))])
+                node = np.concatenate([node, np.asarray(batch.column(1))])
+                more = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, PERMUTATIONS)
+                prints = np.concatenate([prints, more])
+            whole = len(key) if batch is None else int(np.searchsorted(key, key[-1])) if len(key) else 0  # the last one may go on
+            if whole:
+                i, j = _alike(key[:whole], prints[:whole], least)
+                yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], ["a", "b"])
+                key, node, prints = key[whole:], node[whole:], prints[whole:]
+
+    found = texts.select("node", "text").mapInArrow(run, "node bigint, bands array<bigint>, print binary")
+    distinct = found.groupBy("node").agg(F.first("bands").alias("bands"), F.first("print").alias("print")).checkpoint()
     dealt = distinct.select("node", F.explode("bands").alias("band"))
-    shared = dealt.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    found = components(dealt.join(shared, "band").select(F.col("node").alias("a"), "b"))
+    # The texts of a large band are dealt out to parts, and each two parts meet.
+    parts = F.when(F.col("n") > BAND_TEXTS, F.ceil(F.col("n") / BAND_TEXTS * 2)).otherwise(1)
+    shared = dealt.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", parts.alias("parts"))
+    part = F.pmod("node", "parts")
+    others = F.when(F.col("parts") == 1, F.array(part)).otherwise(F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), part))
+    met = dealt.join(shared, "band").select("node", "band", part.alias("part"), F.explode(others).alias("other"))
+    keyed = met.select("node", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("key"))
+    rows = keyed.join(distinct.select("node", "print"), "node").select("key", "node", "print")
+    found = components(rows.repartition("key").sortWithinPartitions("key").mapInArrow(links, "a bigint, b bigint"))
     return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
 
 
@@ -303,7 +357,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    compared = _compared(texts, _candidates(texts), similarity).checkpoint()
+    compared = _compared(texts, _candidates(texts, similarity), similarity).checkpoint()
     links = compared.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     group = components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")))
     named = (
