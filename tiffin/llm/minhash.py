@@ -233,10 +233,9 @@ def _linked(near: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _alike(key: np.ndarray, prints: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all rows of equal (sorted) keys whose prints agree in ``least`` places or more."""
+def _alike(key: np.ndarray, prints: np.ndarray, least: int) -> np.ndarray:
+    """An earlier or the same row for each, connecting rows of equal (sorted) keys whose prints agree in ``least`` places."""
     group = at = np.arange(len(key))
-    left, right = [at[:0]], [at[:0]]
     for shift in range(1, len(key)):  # rows that lie 1, 2, ... apart
         at = at[at + shift < len(key)]
         at = at[key[at] == key[at + shift]]
@@ -244,14 +243,15 @@ def _alike(key: np.ndarray, prints: np.ndarray, least: int) -> tuple[np.ndarray,
             break
         apart = at[group[at] != group[at + shift]]
         near = apart[(prints[apart] == prints[apart + shift]).sum(axis=1) >= least]
-        if len(near):
-            left.append(near)
-            right.append(near + shift)
+        while len(near):
             a, b = group[near], group[near + shift]
             joined = np.arange(len(key))
             joined[np.maximum(a, b)] = np.minimum(a, b)
-            group = joined[joined][group]
-    return np.concatenate(left), np.concatenate(right)
+            while (joined[joined] != joined).any():
+                joined = joined[joined]
+            group = joined[group]
+            near = near[group[near] != group[near + shift]]  # one of several links of a group counts at a time
+    return group
 
 
 def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
@@ -281,8 +281,9 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
                 prints = np.concatenate([prints, more])
             whole = len(key) if batch is None else int(np.searchsorted(key, key[-1])) if len(key) else 0  # the last one may go on
             if whole:
-                i, j = _alike(key[:whole], prints[:whole], least)
-                yield pa.RecordBatch.from_arrays([pa.array(node[i]), pa.array(node[j])], ["a", "b"])
+                first = _alike(key[:whole], prints[:whole], least)
+                linked = np.flatnonzero(first != np.arange(whole))
+                yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[first[linked]])], ["a", "b"])
                 key, node, prints = key[whole:], node[whole:], prints[whole:]
 
     found = texts.select("node", "text").mapInArrow(run, "node bigint, bands array<bigint>, print binary")
