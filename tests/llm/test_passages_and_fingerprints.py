@@ -70,7 +70,8 @@ def test_index_finds_what_links_all_near_fingerprints():
     centres = rng.integers(0, 2**63, 12, dtype=np.uint64)
     flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (900, 3), dtype=np.uint64), axis=1)
     codes = np.unique(rng.choice(centres, 900) ^ flips)
-    codes = codes[np.argsort(simhash.gray_rank(codes))]
+    bucket = np.sort(rng.choice([0, 1, 1, 1, 2, *range(3, 40)], len(codes)))  # one large bucket and many small ones
+    codes = codes[np.lexsort([simhash.gray_rank(codes), bucket])]
 
     def labels(left, right):
         label = np.arange(len(codes))
@@ -82,8 +83,11 @@ def test_index_finds_what_links_all_near_fingerprints():
             if (before == label).all():
                 return label
 
-    near = np.argwhere(np.bitwise_count(codes[:, None] ^ codes[None, :]) <= 4)
-    assert (labels(*simhash.bucket_links(codes, 4)) == labels(near[:, 0], near[:, 1])).all()
+    for keys in (bucket, np.zeros(len(codes), np.int64)):
+        order = np.lexsort([simhash.gray_rank(codes), keys])
+        codes, keys = codes[order], keys[order]
+        near = np.argwhere((np.bitwise_count(codes[:, None] ^ codes[None, :]) <= 4) & (keys[:, None] == keys))
+        assert (labels(*simhash.bucket_links(keys, codes, 4)) == labels(near[:, 0], near[:, 1])).all()
 
 
 def test_minhash_estimates_similarity(documents, odd_rows):

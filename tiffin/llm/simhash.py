@@ -4,11 +4,12 @@ A fingerprint has 64 bits; a bit is set if it is set in over half the hashes
 of the text's word shingles.  Documents whose fingerprints differ in at most a
 few bits are linked.  The search deals the distinct fingerprints out by the
 values of two of six bit blocks: when four bits differ, two blocks are left
-untouched, so every link is found in some bucket.  Within a bucket,
-fingerprints are sorted by their rank in the Gray code, where neighbours
-differ in few bits.  Upper index nodes hold the bits that all fingerprints
-below them share; a node whose shared bits already differ too much from a
-fingerprint is dropped with everything below it.
+untouched, so every link is found in some bucket.  The buckets of a task share
+an index.  Within a bucket, fingerprints are sorted by their rank in the Gray
+code, where neighbours differ in few bits.  Upper index nodes hold the bits
+that all fingerprints below them share; a node whose shared bits already
+differ too much from a fingerprint, or that lies outside its bucket, is dropped
+with everything below it.
 """
 
 from __future__ import annotations
@@ -92,33 +93,38 @@ def _index(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return levels
 
 
-def bucket_links(codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all codes of a bucket within ``distance`` bits.
+def bucket_links(key: np.ndarray, codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all codes within ``distance`` bits that have the same key.
 
-    ``codes`` are distinct and in Gray order.  Neighbours in that order are
-    linked first and form runs; between two runs, one link is returned for
-    each part of the search that finds any.
+    Rows are distinct, sorted by key, and in Gray order within a key.
+    Neighbours in that order are linked first and form runs; between two runs,
+    one link is returned for each part of the search that finds any.
     """
     n = len(codes)
-    close = np.bitwise_count(codes[1:] ^ codes[:-1]) <= distance
+    same = key[1:] == key[:-1]
+    close = same & (np.bitwise_count(codes[1:] ^ codes[:-1]) <= distance)
     run = np.concatenate([[0], np.cumsum(~close)])
     left, right = [np.flatnonzero(close)], [np.flatnonzero(close) + 1]
+    ends = np.append(np.flatnonzero(~same), n - 1)
+    later = run[np.repeat(ends, np.diff(ends, prepend=-1))] > run  # the others have no more runs in their bucket
+    searching = np.flatnonzero(later)
     levels = _index(codes)
     step = max(1, _PAIRS_AT_ONCE // (_FAN * 8))
-    for at in range(0, n, step):
-        query = np.arange(at, min(n, at + step))
+    for at in range(0, len(searching), step):
+        query = searching[at : at + step]
         node = np.zeros(len(query), np.int64)
         for height in range(len(levels) - 1, -1, -1):
             values, shared = levels[height]
-            keep = np.bitwise_count((codes[query] ^ values[node]) & shared[node]) <= distance
-            last = np.minimum((node + 1) * _FAN**height, n) - 1
-            keep &= run[last] > run[query]  # later runs only: earlier ones have looked here
+            first, last = node * _FAN**height, np.minimum((node + 1) * _FAN**height, n) - 1
+            keep = (run[last] > run[query]) & (key[first] <= key[query])  # later runs only: earlier ones have looked here
+            keep &= np.bitwise_count((codes[query] ^ values[node]) & shared[node]) <= distance
             query, node = query[keep], node[keep]
             if height:
                 below = len(levels[height - 1][0])
                 query = np.repeat(query, _FAN)
                 node = (node[:, None] * _FAN + np.arange(_FAN)).ravel()
                 query, node = query[node < below], node[node < below]
+        query, node = query[key[query] == key[node]], node[key[query] == key[node]]
         pairs = run[query] * np.int64(run[-1] + 1) + run[node]
         _, once = np.unique(pairs, return_index=True)
         left.append(query[once])
@@ -126,22 +132,6 @@ def bucket_links(codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(left), np.concatenate(right)
 
 
-def _small_links(key: np.ndarray, codes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """All links of many small buckets at once, by comparing codes 1, 2, ... rows apart."""
-    left, right = [], []
-    at = np.arange(len(key))
-    for shift in range(1, len(key)):
-        at = at[at + shift < len(key)]
-        at = at[key[at] == key[at + shift]]
-        if not len(at):
-            break
-        near = at[np.bitwise_count(codes[at] ^ codes[at + shift]) <= distance]
-        left.append(near)
-        right.append(near + shift)
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
-
-
 def _blocks(count: int) -> list[int]:
     """Bit masks that cut 64 bits into ``count`` blocks."""
     edges = [round(i * 64 / count) for i in range(count + 1)]
@@ -181,17 +171,8 @@ def fingerprint_links(codes: DataFrame, distance: int = MAX_DISTANCE) -> DataFra
 def _found(key: np.ndarray, code: np.ndarray, distance: int) -> pa.RecordBatch:
     order = np.lexsort([gray_rank(code), key])
     key, code = key[order], code[order]
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    sizes = np.diff(np.append(starts, len(key)))
-    small = np.repeat(sizes <= 4 * _FAN, sizes)
-    i, j = _small_links(key[small], code[small], distance)
-    left, right = [code[small][i]], [code[small][j]]
-    for start, size in zip(starts[sizes > 4 * _FAN], sizes[sizes > 4 * _FAN], strict=True):
-        part = code[start : start + size]
-        i, j = bucket_links(part, distance)
-        left.append(part[i])
-        right.append(part[j])
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (left, right)], ["a", "b"])
+    links = bucket_links(key, code, distance)
+    return pa.RecordBatch.from_arrays([pa.array(code[rows].view(np.int64)) for rows in links], ["a", "b"])
 
 
 def _grouped(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
