@@ -73,6 +73,31 @@ def test_a_date_is_replaced_whole_and_bad_files_are_listed(spark, tmp_path, db,
     assert orders(spark, db) == []
 
 
+def test_changed_files_replace_only_their_own_rows(spark, tmp_path, db):
+    pipeline.create_staging_table(spark, str(tmp_path / "tables"), db)
+    root, later = tmp_path / "landing", CLOCK + dt.timedelta(days=1)
+    where = f"{S.LANDING_PREFIX}/load_date={DAY}"
+    changed = lambda *names: spark.createDataFrame([(f"{where}/{name}",) for name in names], "path string")
+    rejections = lambda: {r.path.split("/")[-1] for r in spark.table(f"{db}.{pipeline.REJECTED_TABLE}").collect()}
+    for name, order in [("a.csv", "1"), ("b.csv", "2"), ("c.csv", "3")]:
+        upload(root, name, [order, order])
+    for name in ("bad.csv", "worse.csv"):
+        upload(root, name, ["4"], Total="twelve")
+    assert pipeline.load_staging_date(spark, str(root), DAY, CLOCK, db) == 6
+
+    upload(root, "a.csv", ["5"])
+    upload(root, "b.csv", ["6"], Rating="4/5")
+    upload(root, "bad.csv", ["7"])
+    upload(root, "new.csv", ["8"])
+    (root / where / "c.csv").write_text("made-up text that would fail if it were read")
+    for _ in range(2):  # a repeated load changes nothing
+        assert pipeline.load_staging_date(spark, str(root), DAY, later, db, changed("a.csv", "b.csv", "bad.csv", "new.csv")) == 5
+        assert orders(spark, db) == ["3", "3", "5", "7", "8"]
+        assert rejections() == {"b.csv", "worse.csv"}
+    stamps = {r.order_id: r.loaded_at for r in spark.table(f"{db}.{pipeline.STAGING_TABLE}").collect()}
+    assert stamps == {"3": CLOCK, "5": later, "7": later, "8": later}
+
+
 def test_widening_survives_a_stop_at_any_step(spark, tmp_path, db, monkeypatch):
     table = f"{db}.{pipeline.STAGING_TABLE}"
     old = stg_ops.conform_to_staging(spark.range(30).select(F.col("id").cast("string").alias("order_id"), F.lit(DAY).alias("load_date")))

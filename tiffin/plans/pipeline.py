@@ -35,7 +35,8 @@ from tiffin.operators import staging as stg_ops
 from tiffin.plans.warehouse_versions import STAGING_TABLE, ddl_columns
 from tiffin.session import configure, new_run_dir
 from tiffin.sources.csv_ranges import landed_lines
-from tiffin.sources.landing import landing_inventory
+from tiffin.sources.csv_scan import files_folder, relative_path
+from tiffin.sources.landing import landing_inventory, listed_files
 
 REJECTED_TABLE = "rejected_files"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -106,8 +107,12 @@ def load_staging_date(
     load_date: dt.date,
     clock: dt.datetime,
     staging_db: str = "staging",
+    changed: DataFrame | None = None,
 ) -> int:
-    """Parse one date's landed files into staging; returns the loaded row count.
+    """Parse one date's landed files into staging; returns the number of rows that the date then has.
+
+    Given ``changed`` (a table of paths), only these files are read.  The rows and
+    rejections of the date's other landed files stay as they are.
 
     Files that fail their checks are left out and listed with the reason in
     the table ``rejected_files``.  Each file is parsed a single time: its
@@ -116,7 +121,7 @@ def load_staging_date(
     """
     configure(spark)
     stage = new_run_dir(spark, f"parsed-{load_date.isoformat()}")
-    lines, files = landed_lines(spark, landing_root, load_date)
+    lines, files = landed_lines(spark, landing_root, load_date, only=changed)
     checked = stg_ops.checked_scan(lines, f"{stage}/lines")
     bad = stg_ops.failing_files(checked)
     rejected = f"{staging_db}.{REJECTED_TABLE}"
@@ -133,8 +138,15 @@ def load_staging_date(
         bad.select("path", F.concat(F.col("bad_lines").cast("string"), F.lit(" lines with cells that don't parse or fit")).alias("reason"))
     )
     stamped = reasons.withColumn("rejected_at", F.lit(clock).cast(T.TimestampNTZType()))
-    replace_partition(spark, stamped, load_date, rejected)
     rows = stg_ops.rows_from_scan(checked, bad, load_date, clock)
+    if changed is not None:
+        landed = listed_files(spark, files_folder(landing_root, load_date)).select(relative_path(F.col("uri")).alias("path"))
+        others = landed.join(changed, "path", "left_anti")
+        of_day = F.col("load_date") == F.lit(load_date)
+        stamped = stamped.unionByName(spark.table(rejected).where(of_day).join(others, "path", "left_semi").drop("load_date"))
+        earlier = spark.table(f"{staging_db}.{STAGING_TABLE}").where(of_day).select(*S.STAGING_COLUMNS)
+        rows = rows.unionByName(earlier.join(others, F.col("source_file_name") == F.col("path"), "left_semi"))
+    replace_partition(spark, stamped, load_date, rejected)
     return replace_partition(spark, rows, load_date, f"{staging_db}.{STAGING_TABLE}")
 
 
