@@ -25,8 +25,8 @@ def db():
     return f"made_{uuid.uuid4().hex[:8]}"
 
 
-def upload(root, name: str, orders: list[str], headers: list[str] = S.FEED_HEADERS, **cells: str) -> None:
-    folder = root / S.LANDING_PREFIX / f"load_date={DAY}"
+def upload(root, name: str, orders: list[str], headers: list[str] = S.FEED_HEADERS, day: dt.date = DAY, **cells: str) -> None:
+    folder = root / S.LANDING_PREFIX / f"load_date={day}"
     folder.mkdir(parents=True, exist_ok=True)
     shown = {"Restaurant ID": "r1", "Restaurant name": "Made Up", "Customer ID": "c1", "Order Placed At": "11:38 PM, September 10 2024"}
     with open(folder / name, "w", newline="") as file:
@@ -191,3 +191,25 @@ def test_good_lines_of_rejected_files_are_recovered_once(spark, tmp_path, db, mo
             ("distance", ">10km", "distance"),
         }
         assert (bad["5"].total, bad["6"].rating) == (" 1,2x", "4/5")
+
+
+def test_many_dates_are_parsed_in_one_job_and_shown_one_by_one(spark, tmp_path, db, monkeypatch):
+    pipeline.create_staging_table(spark, str(tmp_path / "tables"), db)
+    root, read, scans = tmp_path / "landing", pipeline.landed_lines, []
+    days = [DAY + dt.timedelta(days=i) for i in range(4)]
+    for i, day in enumerate(days):
+        upload(root, "a.csv", [str(i)], day=day, **({"Total": "twelve"} if i == 1 else {}))
+    monkeypatch.setattr(pipeline, "landed_lines", lambda *given, **named: scans.append(given[2]) or read(*given, **named))
+
+    def stops(day: dt.date) -> None:
+        if day == days[2]:
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.load_all_dates(spark, str(root), CLOCK, str(tmp_path / "progress"), db, stops)
+    assert orders(spark, db) == ["0", "2"]
+    pipeline.load_all_dates(spark, str(root), CLOCK, str(tmp_path / "progress"), db)
+    assert orders(spark, db) == ["0", "2", "3"]
+    assert scans == [days, days[3:]]
+    rejected = spark.table(f"{db}.{pipeline.REJECTED_TABLE}").collect()
+    assert [r.load_date for r in rejected] == [days[1]]
