@@ -4,6 +4,8 @@ aggregation before shuffles."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import data_dir
@@ -63,3 +65,22 @@ def test_parser_reads_only_needed_columns(spark):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "distance" in scan
     assert "customer_id" not in scan and "review" not in scan
+
+
+def test_repeated_lines_are_shuffled_as_digests(spark):
+    plan = plan_of(feed.exact_duplicate_feed_lines(tables.order_feed(spark, data_dir(FOLDER))))
+    exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchange and "content" in exchange[0] and "review" not in exchange[0]
+
+
+def test_reports_on_staging_do_not_build_the_fact(spark):
+    w = build(spark, data_dir("sf0.001"), reuse=False)
+    assert w.staging.count() > 0
+    assert "fact_orders" not in os.listdir(w.location.removeprefix("file:"))
+    assert w.fact.count() > 0
+    assert "fact_orders" in os.listdir(w.location.removeprefix("file:"))
+
+
+def test_only_customers_with_rejected_orders_are_followed(spark):
+    w = build(spark, data_dir(FOLDER))
+    assert "LeftSemi" in plan_of(reports.rejected_order_followup(w.fact, w.dim_restaurant, w.dim_customer))
