@@ -63,14 +63,16 @@ def delivery_sla(fact: DataFrame) -> DataFrame:
 
 def builds(stg: DataFrame, collated: bool) -> dict[str, DataFrame]:
     """Both dimensions, without keys, and the four marts, built from staging rows."""
+    customers = stg.where("customer_id IS NOT NULL").select("customer_id").distinct()
     if collated:
-        stg = one_spelling(one_spelling(stg, "restaurant_id"), "customer_id")
+        stg = one_spelling(stg, "restaurant_id")  # no mart shows customers, so only their dimension needs their spelling
+        customers = one_spelling(customers, "customer_id").distinct()
         delivered = F.when(_same("order_status") == _same(F.lit(marts.DELIVERED)), F.lit(marts.DELIVERED))
         stg = stg.withColumn("order_status", F.coalesce(delivered, "order_status"))
     dim_r, fact = restaurants(stg) if collated else wh.largest_details(stg), _orders(stg)
     return {
         "dim_restaurant": dim_r,
-        "dim_customer": stg.where("customer_id IS NOT NULL").select("customer_id").distinct(),
+        "dim_customer": customers,
         "daily_orders": marts.daily_orders(fact),
         "hourly_demand": marts.hourly_demand(fact),
         "restaurant_performance": marts.restaurant_performance(fact, dim_r.withColumn("restaurant_key", F.col("restaurant_id"))),
