@@ -395,12 +395,14 @@ def rejected_order_followup(fact: DataFrame, dim_r: DataFrame, dim_c: DataFrame,
 
     Orders without a named customer are left out.  Time is cut into spans of
     ``minutes``; accepted orders count in their own span and the one before,
-    so that a customer with very many orders is dealt out over spans.
+    so that a customer with very many orders is dealt out over spans.  Customers
+    who never had an order rejected are left out before anything is sorted.
     """
+    concerned = fact.where("order_status = 'Rejected'").select("customer_key").distinct()
     nameless = dim_c.where("trim(customer_id) = ''").select("customer_key")
     orders = (
         fact.where("order_placed_at is not null")
-        .join(nameless, "customer_key", "left_anti")
+        .join(concerned.join(nameless, "customer_key", "left_anti"), "customer_key", "left_semi")
         .groupBy("restaurant_key", "customer_key", "order_id", "order_placed_at")
         .agg(
             F.coalesce(F.bool_or(F.col("order_status") == "Rejected"), F.lit(False)).alias("rejected"),
