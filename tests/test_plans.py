@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 from tiffin.operators import feed, marts, reports
 from tiffin.plans import queries as Q
 from tiffin.plans.warehouse_build import build
+from tiffin.session import configure, dealt_out
 from tiffin.sources import tables
 
 FOLDER = "sf0.01"
@@ -84,3 +85,19 @@ def test_reports_on_staging_do_not_build_the_fact(spark):
 def test_only_customers_with_rejected_orders_are_followed(spark):
     w = build(spark, data_dir(FOLDER))
     assert "LeftSemi" in plan_of(reports.rejected_order_followup(w.fact, w.dim_restaurant, w.dim_customer))
+
+
+def test_steps_too_long_for_the_jvm_to_compile_are_generated_in_pieces(spark):
+    configure(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_light_work_takes_two_tasks_per_core(spark):
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        rows = spark.range(100)
+        assert dealt_out(rows, "id", light=True).rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+        assert dealt_out(rows, "id").rdd.getNumPartitions() == 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
