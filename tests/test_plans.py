@@ -68,6 +68,15 @@ def test_parser_reads_only_needed_columns(spark):
     assert "customer_id" not in scan and "review" not in scan
 
 
+def test_lines_are_only_dealt_out_if_few_tasks_read_them(spark, tmp_path):
+    lines = tables.order_feed(spark, data_dir("sf0.001"))
+    cores = spark.sparkContext.defaultParallelism
+    lines.repartition(cores - 1).write.parquet(str(tmp_path / "many"))
+    many = feed.parse_amounts(spark.read.parquet(str(tmp_path / "many")))
+    assert "Exchange" not in plan_of(many)
+    assert "Exchange" in plan_of(feed.parse_amounts(lines))
+
+
 def test_repeated_lines_are_shuffled_as_digests(spark):
     plan = plan_of(feed.exact_duplicate_feed_lines(tables.order_feed(spark, data_dir(FOLDER))))
     exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
