@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.conftest import data_dir
-from tiffin.operators import feed, marts, reports
+from tiffin.operators import feed, marts, reports, warehouse
 from tiffin.plans import queries as Q
 from tiffin.plans.warehouse_build import build
 from tiffin.session import configure, dealt_out
@@ -77,6 +77,13 @@ def test_lines_are_only_dealt_out_if_few_tasks_read_them(spark, tmp_path):
     assert "Exchange" in plan_of(feed.parse_amounts(lines))
 
 
+def test_restaurant_details_are_combined_before_any_sort(spark):
+    staging = tables.staging_legacy(spark, data_dir(FOLDER))
+    for details in (warehouse.largest_details(staging), warehouse.restaurant_days(staging)):
+        steps = [line for line in plan_of(details).splitlines() if "Aggregate" in line or "Sort " in line]
+        assert "HashAggregate" in steps[-1] and "partial_count" in steps[-1]  # the step next to the tables
+
+
 def test_repeated_lines_are_shuffled_as_digests(spark):
     plan = plan_of(feed.exact_duplicate_feed_lines(tables.order_feed(spark, data_dir(FOLDER))))
     exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
